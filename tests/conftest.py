@@ -3,16 +3,13 @@ import tempfile
 
 import pytest
 
-from cartwheel.config import build_session
+from cartwheel.config import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cartwheel-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="cartwheel-test-"))
     yield session
     session.stop()
 
