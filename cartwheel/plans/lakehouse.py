@@ -151,15 +151,6 @@ def run_nightly(spark: SparkSession, landing_path: str, paths: LakehousePaths,
 
 # ---------------------------------------------------------------- later batches
 
-LATE_BATCH_CUTOFF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
-
-
-def split_by_landing(raw: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(rows landed before ``cutoff``, rows landed at or after it)."""
-    c = F.lit(cutoff).cast("timestamp")
-    return raw.filter(F.col("landed_at") < c), raw.filter(F.col("landed_at") >= c)
-
-
 def upsert_silver_batch(spark: SparkSession, silver_path: str, batch: DataFrame) -> DataFrame:
     """Upsert a cleaned, reduced batch into silver as a new version; returns the result."""
     merged = merge_upsert(versioned.read_current(spark, silver_path), batch, ["order_id"])
@@ -203,24 +194,6 @@ def lakehouse_nightly_job(spark: SparkSession, base: str) -> DataFrame:
                        LakehousePaths(job_dir(spark, "lakehouse_nightly")))
 
 
-def _split_silver(spark: SparkSession, base: str, job: str) -> tuple[str, DataFrame]:
-    root = job_dir(spark, job)
-    early, late = split_by_landing(load_with_schema(spark, table_path(base, "raw_orders"),
-                                                    schemas.RAW_ORDER), LATE_BATCH_CUTOFF)
-    versioned.write_next(silver_from_raw(early), f"{root}/silver")
-    return f"{root}/silver", silver_from_raw(late)
-
-
-def silver_incremental_upsert_job(spark: SparkSession, base: str) -> DataFrame:
-    silver_path, batch = _split_silver(spark, base, "silver_incremental_upsert")
-    return upsert_silver_batch(spark, silver_path, batch)
-
-
-def order_status_merge_job(spark: SparkSession, base: str) -> DataFrame:
-    silver_path, batch = _split_silver(spark, base, "order_status_merge")
-    return merge_status_batch(spark, silver_path, batch)
-
-
 def load_warehouse_staging(spark: SparkSession, silver: DataFrame, table: str, location: str) -> DataFrame:
     """Replace a named warehouse staging table with the given silver rows."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -277,26 +250,3 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS total_purchases, sum(total_amount) A
 FROM ({SILVER_ORDERS_SQL}) s GROUP BY user_id
 """
 
-
-def _split_sql(before: bool) -> str:
-    cmp = "<" if before else ">="
-    return SILVER_ORDERS_SQL.replace(
-        "FROM raw_orders WHERE order_id IS NOT NULL",
-        f"FROM raw_orders WHERE order_id IS NOT NULL AND landed_at {cmp} TIMESTAMPTZ '2025-03-01 00:00:00+00'")
-
-
-SILVER_INCREMENTAL_UPSERT_SQL = f"""
-WITH t AS ({_split_sql(True)}), b AS ({_split_sql(False)})
-SELECT * FROM t WHERE order_id NOT IN (SELECT order_id FROM b)
-UNION ALL SELECT * FROM b
-"""
-
-ORDER_STATUS_MERGE_SQL = f"""
-WITH t AS ({_split_sql(True)}), b AS ({_split_sql(False)})
-SELECT t.order_id, t.user_id, t.total_amount, CASE WHEN b.order_id IS NOT NULL THEN b.status ELSE t.status END AS status,
-       t.payment_method, t.shipping_address, t.created_at,
-       CASE WHEN b.order_id IS NOT NULL THEN b.updated_at ELSE t.updated_at END AS updated_at,
-       t.source_file, t.landed_at
-FROM t LEFT JOIN b ON t.order_id = b.order_id
-UNION ALL SELECT * FROM b WHERE order_id NOT IN (SELECT order_id FROM t)
-"""
