@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.config import job_dir
@@ -147,7 +148,7 @@ def web_event_archive_job(spark, base):
     root = job_dir(spark, "web_event_archive")
     run_available(with_event_date(_events_stream(spark, base)), f"{root}/archive", f"{root}/_checkpoints/a",
                   partition_by=["event_date"])
-    schema = schemas.WEB_EVENT.add("event_date", "date")
+    schema = T.StructType(schemas.WEB_EVENT.fields + [T.StructField("event_date", T.DateType())])
     return read_sink(spark, f"{root}/archive", schema)
 
 
