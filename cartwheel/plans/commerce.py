@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import epoch_ms_to_ts, hours_between, trim_spaces, utc_day
 from cartwheel.operators.sizing import broadcast_if_small
 from cartwheel.operators.sketches import approx_quantiles
+from cartwheel.operators.sequence import hour_bucket
 from cartwheel.operators.zscore import rolling_zscore
 from cartwheel.plans.lakehouse import SILVER_ORDERS_SQL, USER_FEATURES_SQL, silver_from_raw, user_features
 from cartwheel.sources.tables import load
@@ -203,7 +204,8 @@ def amount_zscores(silver: DataFrame) -> DataFrame:
     """Each order's z-score against the user's last twenty orders (itself included)."""
     orders = silver.filter(F.col("user_id").isNotNull() & F.col("total_amount").isNotNull()).select(
         "order_id", "user_id", "created_at", "total_amount")
-    return rolling_zscore(orders, "user_id", ["created_at", "order_id"], "total_amount")
+    return rolling_zscore(orders, "user_id", ["created_at", "order_id"], "total_amount",
+                          bucket=hour_bucket(F.col("created_at")))
 
 
 # ---------------------------------------------------------------- customers

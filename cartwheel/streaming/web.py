@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.config import job_dir
 from cartwheel.operators.dedup import latest_by_key
+from cartwheel.operators.sequence import BUCKET, SEQ, hour_bucket, neighbour_values, with_sequence
 from cartwheel.operators.sizing import broadcast_if_small
 from cartwheel.sources.tables import load, stream_table
 from cartwheel.streaming.runner import (dedupe, final_watermark, read_sink, run_available,
@@ -57,17 +58,17 @@ def deduction_counts(deductions: DataFrame) -> DataFrame:
 def stock_outs(catalog: DataFrame, deductions: DataFrame) -> DataFrame:
     """Catalog products whose deductions reached opening stock, with the event time it happened.
 
-    The running count is a window over the product's deductions ordered by
-    (timestamp, event_id); only the first row reaching the opening stock is kept.
+    The stock-out is the deduction whose position in the product's
+    (timestamp, event_id) order equals the opening stock. Positions come from
+    per-hour numbering plus per-hour offsets, so a product carted by a crawler
+    millions of times is still spread over many tasks.
     """
-    from pyspark.sql import Window
     cat = broadcast_if_small(catalog.select("product_id", "opening_stock"))
     d = deductions.filter(F.col("product_id").isNotNull()).join(cat, "product_id")
     totals = d.groupBy("product_id", "opening_stock").agg(F.count(F.lit(1)).alias("units_deducted"))
     timed = d.filter(F.col("timestamp").isNotNull())
-    w = Window.partitionBy("product_id").orderBy("timestamp", "event_id")
-    reach = (timed.withColumn("n", F.row_number().over(w))
-             .filter((F.col("opening_stock") > 0) & (F.col("n") == F.col("opening_stock")))
+    seq = with_sequence(timed, ["product_id"], ["timestamp", "event_id"], hour_bucket(F.timestamp_millis("timestamp")))
+    reach = (seq.filter((F.col("opening_stock") > 0) & (F.col(SEQ) == F.col("opening_stock")))
              .select("product_id", F.timestamp_millis("timestamp").alias("stockout_at")))
     out = totals.filter(F.col("units_deducted") >= F.col("opening_stock")).join(reach, "product_id", "left")
     return out.select("product_id", "opening_stock", F.col("units_deducted").cast("bigint"),
@@ -104,15 +105,27 @@ def session_stats(events: DataFrame, gap: str = "30 minutes", lateness: str = "3
 
 
 def sessions_batch(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Session windows in batch: a new session starts when the gap to the previous event exceeds ``gap``."""
-    from pyspark.sql import Window
+    """Session windows in batch: a new session starts when the gap to the previous event exceeds ``gap``.
+
+    The previous event and the running session number are computed per
+    (session, device, hour) with one copied row and per-hour offsets, so a
+    crawler's session of millions of events is not a single task.
+    """
+    keys = ["session_id", "device_type"]
     ev = (events.dropDuplicates(["event_id"])
           .filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull()))
-    w = Window.partitionBy("session_id", "device_type").orderBy("timestamp", "event_id")
-    ev = ev.withColumn("__new", F.coalesce(F.col("timestamp") - F.lag("timestamp").over(w) > gap_seconds * 1000,
-                                           F.lit(True)).cast("int"))
-    ev = ev.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    agg = ev.groupBy("session_id", "device_type", "__sid").agg(
+    bucket = hour_bucket(F.timestamp_millis("timestamp"))
+    ev = neighbour_values(ev, keys, ["timestamp", "event_id"], bucket, ["timestamp"], -1)
+    ev = ev.withColumn("__new", F.coalesce(F.col("timestamp") - F.col("prev_timestamp") > gap_seconds * 1000,
+                                           F.lit(True)).cast("long"))
+    local = F.sum("__new").over(Window.partitionBy(*keys, BUCKET).orderBy(SEQ)
+                                .rowsBetween(Window.unboundedPreceding, 0))
+    per_bucket = ev.groupBy(*keys, BUCKET).agg(F.sum("__new").alias("__f"))
+    offsets = per_bucket.withColumn("__off", F.coalesce(F.sum("__f").over(
+        Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ev = ev.withColumn("__local", local).join(offsets.select(*keys, BUCKET, "__off"), keys + [BUCKET])
+    ev = ev.withColumn("__sid", F.col("__off") + F.col("__local"))
+    agg = ev.groupBy(*keys, "__sid").agg(
         F.timestamp_millis(F.min("timestamp")).alias("session_start"),
         F.timestamp_millis(F.max("timestamp")).alias("session_end"), F.count(F.lit(1)).alias("event_count"))
     return agg.select("session_id", "device_type", "session_start", "session_end", "event_count",
