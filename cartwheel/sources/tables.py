@@ -20,9 +20,25 @@ def load_with_schema(spark: SparkSession, path: str, schema, fmt: str = "parquet
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table's folder as a file stream: each new file is new input."""
+                 max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+    """A landed table's folder as a file stream: each new file is new input.
+
+    ``min_partitions`` spreads each micro-batch over that many tasks (the file
+    source's counterpart of the Kafka source's ``minPartitions``), for
+    CPU-heavy parsing of a few large files.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    df = reader.parquet(base)
+    return df.repartition(min_partitions) if min_partitions else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer (batch input only).
+
+    Only worth it before CPU-heavy row work; on inputs that already have
+    enough partitions it adds nothing to the plan.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

@@ -194,7 +194,9 @@ def device_activity_job(spark, base):
     wm = final_watermark(events.withColumn("t", F.timestamp_millis("timestamp")), "t", 3 * 86_400)
     if wm is None:
         return emitted
-    tail = device_activity(events).filter(F.col("window_end") > F.lit(wm))
+    # windows ending after the watermark only hold events from the last window length before it
+    recent = events.filter(F.timestamp_millis("timestamp") > F.lit(wm) - F.expr("INTERVAL 1 HOUR"))
+    tail = device_activity(recent).filter(F.col("window_end") > F.lit(wm))
     return emitted.filter(F.col("window_end") <= F.lit(wm)).unionByName(tail)
 
 
@@ -208,7 +210,11 @@ def session_stats_job(spark, base):
     cols = ["session_id", "device_type", "session_start", "session_end", "event_count"]
     if wm is None:
         return emitted.select(*cols)
-    tail = sessions_batch(events).filter(F.col("closes_at") > F.lit(wm))
+    # sessions still open end within one gap of the watermark; recompute only their keys
+    keys = ["session_id", "device_type"]
+    open_keys = (events.filter(F.timestamp_millis("timestamp") > F.lit(wm) - F.expr("INTERVAL 30 MINUTES"))
+                 .select(*keys).distinct())
+    tail = sessions_batch(events.join(open_keys, keys, "left_semi")).filter(F.col("closes_at") > F.lit(wm))
     return emitted.filter(F.col("closes_at") <= F.lit(wm)).select(*cols).unionByName(tail.select(*cols))
 
 

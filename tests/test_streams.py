@@ -154,3 +154,45 @@ def test_zscore_state_matches_batch_rule_across_batches(spark, tmp_dir):
     batch = sorted((r.order_id, round(r.z_score, 9))
                    for r in so.zscore_alerts_batch(so.created_orders(df, require_amount=True)).collect())
     assert streamed == batch and {o for o, _ in batch} >= {"o030"}
+
+
+def _same(a, b):
+    ra = sorted(tuple(str(v) for v in r) for r in a.collect())
+    rb = sorted(tuple(str(v) for v in r) for r in b.collect())
+    assert ra == rb
+
+
+def test_velocity_job_equals_the_batch_rule(spark, sf, odd):
+    from cartwheel.sources.tables import load
+    for base in (sf, odd):
+        job = so.fraud_velocity_job(spark, base)
+        batch = so.order_velocity(so.created_orders(load(spark, base, "order_messages")))
+        _same(job.select(*batch.columns), batch)
+
+
+def test_zscore_job_equals_the_batch_rule(spark, sf, odd):
+    from cartwheel.sources.tables import load
+    for base in (sf, odd):
+        job = so.fraud_zscore_stream_job(spark, base)
+        batch = so.zscore_alerts_batch(so.created_orders(load(spark, base, "order_messages"), require_amount=True))
+        a = sorted((r.order_id, r.user_id, round(r.z_score, 9)) for r in job.collect())
+        b = sorted((r.order_id, r.user_id, round(r.z_score, 9)) for r in batch.collect())
+        assert a == b
+
+
+def test_velocity_flags_a_burst_in_every_covering_window(spark):
+    base_ms = 1736150400000  # 2025-01-06 08:00 UTC, on the 5-minute grid
+    times = [base_ms + 60_000, base_ms + 11 * 60_000, base_ms + 21 * 60_000, base_ms + 5 * 3_600_000]
+    values = [json.dumps({"order_id": f"o{i}", "user_id": "u", "status": "created", "total_amount": 10.0,
+                          "created_at": t}) for i, t in enumerate(times)]
+    values.append(json.dumps({"order_id": "o0", "user_id": "u", "status": "created", "total_amount": 10.0,
+                              "created_at": times[0]}))   # the same order twice counts once
+    got = so.order_velocity(so.created_orders(messages(spark, values))).collect()
+    # brute force: windows [s, s + 1h) on the 5-minute grid holding the first three orders
+    want = set()
+    for k in range(-12, 13):
+        s = base_ms + k * 300_000
+        if sum(s <= t < s + 3_600_000 for t in times) >= 3:
+            want.add(s)
+    assert {int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) for r in got} == want
+    assert all(r.order_count == 3 and r.total_amount == 30.0 for r in got) and len(want) == 8
