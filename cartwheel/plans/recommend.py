@@ -128,27 +128,35 @@ def _negated(spark: SparkSession, tm: TrainedModel, path: str) -> ALSModel:
     return ALSModel.load(path)
 
 
-def score_range(spark: SparkSession, tm: TrainedModel, work: str) -> DataFrame:
+def _recommend(model: ALSModel, k: int, users: DataFrame | None) -> DataFrame:
+    return model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
+
+
+def score_range(spark: SparkSession, tm: TrainedModel, work: str, users: DataFrame | None = None) -> DataFrame:
     """Per user index: the lowest and highest score over all items with factors.
 
-    Stored once below ``work`` and read back, so later steps share it and the
-    lineage back to training is cut.
+    Stored below ``work`` and read back, so later steps share it and the
+    lineage back to training is cut. ``users`` (a column ``uidx``) limits the
+    work to those users.
     """
-    if tm.score_range_path is None:
-        run = uuid.uuid4().hex
-        top = tm.model.recommendForAllUsers(1).select("uidx", F.col("recommendations")[0]["rating"].alias("smax"))
-        low = _negated(spark, tm, f"{work}/negated-{run}").recommendForAllUsers(1).select(
-            "uidx", (-F.col("recommendations")[0]["rating"]).alias("smin"))
-        top.join(low, "uidx").write.parquet(f"{work}/score_range-{run}")
+    if users is None and tm.score_range_path is not None:
+        return spark.read.parquet(tm.score_range_path)
+    run = uuid.uuid4().hex
+    top = _recommend(tm.model, 1, users).select("uidx", F.col("recommendations")[0]["rating"].alias("smax"))
+    low = _recommend(_negated(spark, tm, f"{work}/negated-{run}"), 1, users).select(
+        "uidx", (-F.col("recommendations")[0]["rating"]).alias("smin"))
+    top.join(low, "uidx").write.parquet(f"{work}/score_range-{run}")
+    if users is None:
         tm.score_range_path = f"{work}/score_range-{run}"
-    return spark.read.parquet(tm.score_range_path)
+    return spark.read.parquet(f"{work}/score_range-{run}")
 
 
-def top_k_scaled(spark: SparkSession, tm: TrainedModel, k: int, work: str) -> DataFrame:
-    """uidx, iidx, rank, raw score and min-max scaled score of each user's k best items."""
-    recs = tm.model.recommendForAllUsers(k).select("uidx", F.posexplode("recommendations").alias("pos", "r"))
+def top_k_scaled(spark: SparkSession, tm: TrainedModel, k: int, work: str,
+                 users: DataFrame | None = None) -> DataFrame:
+    """uidx, iidx, raw score and min-max scaled score of each user's k best items."""
+    recs = _recommend(tm.model, k, users).select("uidx", F.explode("recommendations").alias("r"))
     recs = recs.select("uidx", F.col("r.iidx").alias("iidx"), F.col("r.rating").cast("double").alias("score"))
-    rng = score_range(spark, tm, work)
+    rng = score_range(spark, tm, work, users)
     scaled = F.when(F.col("smax") > F.col("smin"),
                     (F.col("score") - F.col("smin")) / (F.col("smax") - F.col("smin"))).otherwise(F.lit(1.0))
     return recs.join(rng, "uidx").withColumn("scaled", F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0)))
@@ -159,9 +167,10 @@ def rank_within_user(df: DataFrame, user_col: str, score_col: str, item_col: str
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def recommend_top_k(spark: SparkSession, tm: TrainedModel, k: int, work: str) -> DataFrame:
-    """Top k catalog products per trained user with a 0-to-1 confidence."""
-    recs = top_k_scaled(spark, tm, k, work)
+def recommend_top_k(spark: SparkSession, tm: TrainedModel, k: int, work: str,
+                    users: DataFrame | None = None) -> DataFrame:
+    """Top k catalog products per trained user (or per user of ``users``) with a 0-to-1 confidence."""
+    recs = top_k_scaled(spark, tm, k, work, users)
     users = tm.users.select("uidx", F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_id"))
     items = tm.items.select("iidx", F.concat(F.lit("SKU-"), F.col("id").cast("string")).alias("product_id"))
     named = recs.join(users, "uidx").join(items, "iidx").select("user_id", "product_id", "score", "scaled")
@@ -213,7 +222,8 @@ def blend(batch: DataFrame, session: DataFrame, k: int = DEFAULT_K) -> DataFrame
     return ranked.filter(F.col("rank") <= k).select("user_id", "rank", "product_id", F.round("blend", 3).alias("score"))
 
 
-def session_batch_scores(spark: SparkSession, tm: TrainedModel, session: DataFrame, work: str) -> DataFrame:
+def session_batch_scores(spark: SparkSession, tm: TrainedModel, session: DataFrame, work: str,
+                         users: DataFrame | None = None) -> DataFrame:
     """Scaled batch scores of the session products of trained users (one dot product per pair)."""
     users = tm.users.select(F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_id"), "uidx")
     items = tm.items.select(F.concat(F.lit("SKU-"), F.col("id").cast("string")).alias("product_id"), "iidx")
@@ -223,16 +233,22 @@ def session_batch_scores(spark: SparkSession, tm: TrainedModel, session: DataFra
     dots = pairs.join(uf, "uidx").join(itf, "iidx").withColumn(
         "score", F.aggregate(F.zip_with("uf", "itf", lambda a, b: a * b), F.lit(0.0).cast("double"),
                              lambda acc, x: acc + x.cast("double")))
-    rng = score_range(spark, tm, work)
+    rng = score_range(spark, tm, work, users)
     scaled = F.when(F.col("smax") > F.col("smin"),
                     (F.col("score") - F.col("smin")) / (F.col("smax") - F.col("smin"))).otherwise(F.lit(1.0))
     return dots.join(rng, "uidx").select("user_id", "product_id", scaled.alias("batch_score"))
 
 
-def hybrid(spark: SparkSession, tm: TrainedModel, web_events: DataFrame, k: int, work: str) -> DataFrame:
+def hybrid(spark: SparkSession, tm: TrainedModel, web_events: DataFrame, k: int, work: str,
+           users: DataFrame | None = None) -> DataFrame:
+    """Blend of batch scores and the latest session for every user (or the ``users`` subset, by ``uidx``)."""
     session = latest_session_scores(web_events)
-    top = recommend_top_k(spark, tm, k, work).select("user_id", "product_id", "batch_score")
-    batch = top.unionByName(session_batch_scores(spark, tm, session, work)).dropDuplicates(["user_id", "product_id"])
+    if users is not None:
+        named = users.join(tm.users, "uidx").select(F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_id"))
+        session = session.join(named, "user_id", "left_semi")
+    top = recommend_top_k(spark, tm, k, work, users).select("user_id", "product_id", "batch_score")
+    batch = top.unionByName(session_batch_scores(spark, tm, session, work, users)).dropDuplicates(
+        ["user_id", "product_id"])
     return blend(batch, session, k)
 
 
@@ -267,9 +283,12 @@ def serve(spark: SparkSession, tm: TrainedModel, requests: DataFrame, web_events
             .when(F.col("recent").isNotNull(), "hybrid").otherwise("batch_only"))
     req = req.withColumn("serving_mode", mode)
     max_k = int(valid.agg(F.max("k")).first()[0] or DEFAULT_K)
-    batch = recommend_top_k(spark, tm, max_k, work).select(
+    indexed = tm.users.select(F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_key"), "uidx")
+    batch_users = req.filter(F.col("serving_mode") == "batch_only").join(indexed, "user_key").select("uidx").distinct()
+    hybrid_users = req.filter(F.col("serving_mode") == "hybrid").join(indexed, "user_key").select("uidx").distinct()
+    batch = recommend_top_k(spark, tm, max_k, work, batch_users).select(
         F.col("user_id").alias("user_key"), "product_id", F.col("confidence_score").alias("c"), "rank")
-    hyb = hybrid(spark, tm, web_events, max_k, work).select(
+    hyb = hybrid(spark, tm, web_events, max_k, work, hybrid_users).select(
         F.col("user_id").alias("user_key"), "product_id", F.col("score").alias("c"), "rank")
     pop = popular.select("product_id", F.col("score").alias("c"), "rank")
     fallback = req.filter(F.col("serving_mode") == "fallback").join(F.broadcast(pop.withColumn("__all", F.lit(1))),

@@ -115,3 +115,18 @@ def record_processed(files: DataFrame, checkpoint_path: str, file_col: str = "so
     """Add files to a processed-files checkpoint."""
     files.select(file_col).distinct().withColumn("processed_at", F.current_timestamp()) \
         .write.mode("append").parquet(checkpoint_path)
+
+
+def ingest_new_files(spark: SparkSession, landing_path: str, schema, raw_path: str, checkpoint_path: str,
+                     fmt: str = "json") -> DataFrame:
+    """Load the landing files not loaded before into the raw table, with Spark's file stream.
+
+    The stream checkpoint records every file it has committed, so repeated or
+    restarted runs load each file exactly once; ``availableNow`` makes each
+    run a bounded batch over the files present when it starts. Returns the
+    raw table.
+    """
+    from cartwheel.streaming.runner import run_available
+    stream = spark.readStream.format(fmt).schema(schema).load(landing_path)
+    run_available(stream, raw_path, checkpoint_path)
+    return spark.read.schema(schema).parquet(raw_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base: str, name: str) -> str:
@@ -19,6 +20,31 @@ def load_with_schema(spark: SparkSession, path: str, schema, fmt: str = "parquet
     return spark.read.format(fmt).schema(schema).load(path)
 
 
+def read_landing_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A folder of JSON-lines landing files; the schema is inferred (one extra pass) only when not given."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                   min_partitions: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream with the order-message columns (needs the Kafka connector on the classpath).
+
+    Keys and values arrive as bytes and are decoded as UTF-8 text; the broker
+    timestamp is the publication time.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load().select(
+        F.col("offset").alias("msg_offset"), F.col("partition").alias("topic_partition"),
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"),
+        F.col("timestamp").alias("published_at"))
+
+
 def stream_table(spark: SparkSession, base: str, name: str, schema,
                  max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """A landed table's folder as a file stream: each new file is new input.

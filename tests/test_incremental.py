@@ -24,3 +24,23 @@ def test_each_file_is_loaded_once(spark, tmp_dir):
     second = load_new_files(spark, more, f"{tmp_dir}/raw", f"{tmp_dir}/ck")
     assert [r.source_file for r in second.collect()] == ["f3"]
     assert spark.read.parquet(f"{tmp_dir}/raw").count() == 4
+
+
+def test_file_stream_loader_loads_each_landing_file_once(spark, tmp_dir):
+    import json
+    import os
+
+    from cartwheel.sources.incremental import ingest_new_files
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+
+    def land(name, rows):
+        with open(f"{landing}/{name}.json", "w") as fh:
+            fh.write("\n".join(json.dumps(r) for r in rows))
+
+    schema = "order_id string, total_amount string, updated_at long"
+    land("f1", [{"order_id": "a", "total_amount": "1.0", "updated_at": 1}] * 2)
+    assert ingest_new_files(spark, landing, schema, f"{tmp_dir}/raw", f"{tmp_dir}/ck").count() == 2
+    assert ingest_new_files(spark, landing, schema, f"{tmp_dir}/raw", f"{tmp_dir}/ck").count() == 2
+    land("f2", [{"order_id": "b", "total_amount": "N/A", "updated_at": 2}])
+    assert ingest_new_files(spark, landing, schema, f"{tmp_dir}/raw", f"{tmp_dir}/ck").count() == 3
