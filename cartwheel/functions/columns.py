@@ -13,6 +13,16 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluate_once(df, expr: Column, name: str, keep: list[str]):
+    """Select ``keep`` plus ``expr`` as ``name``, computed once per row.
+
+    Filters on fields of an expensive expression (such as parsed JSON) would
+    otherwise be pushed below the projection with the expression copied into
+    every predicate; a one-row generator keeps them above it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def parse_decimal(c) -> Column:
     """Text to double when the whole text is a plain decimal number, else null.
 
