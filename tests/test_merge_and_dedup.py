@@ -51,7 +51,7 @@ def test_update_only_listed_columns(spark):
 
 
 def test_identical_rows_deduplicate_to_one(spark):
-    # the three rows of the reference deduplication test
+    # two identical rows of one order and one row of another
     df = spark.createDataFrame(
         [("ORD-1", "USR-A", "100.0", 1600000000000, 1600000000000),
          ("ORD-1", "USR-A", "100.0", 1600000000000, 1600000000000),
@@ -62,6 +62,7 @@ def test_identical_rows_deduplicate_to_one(spark):
 
 
 def test_padded_ids_collapse_to_the_later_version(spark):
+    # made-up order rows for the test: padded ids, a tab, a blank id, an unparseable amount
     raw = spark.createDataFrame(
         [(" ORD-1 ", "u", "10.0", "created", "card", "addr", 1, 100, "f1", None),
          ("ORD-1", "u", "abc", "completed", "card", "addr", 1, 200, "f2", None),
@@ -77,6 +78,7 @@ def test_padded_ids_collapse_to_the_later_version(spark):
 
 
 def test_amount_text_parsing(spark):
+    # made-up amount texts for the test, most deliberately malformed
     raw = spark.createDataFrame([(t,) for t in ["12.50", "-3", "+4.0", "N/A", "12,50", "", "1.299,00", "7.", None]],
                                 "total_amount string")
     for c in ["order_id", "user_id", "status", "payment_method", "shipping_address", "source_file"]:

@@ -59,7 +59,7 @@ def test_change_history_is_the_same_for_any_bucket_width(spark, odd):
     assert _sorted(state_transitions(changes)) == _sorted(state_transitions(changes, lsn_bucket=5))
 
 
-def test_batch_sessions_match_the_reference_for_long_sessions(spark):
+def test_batch_sessions_match_a_brute_force_count_for_long_sessions(spark):
     from cartwheel.streaming.web import sessions_batch
     rnd = random.Random(11)
     rows, t = [], 1736150400000
