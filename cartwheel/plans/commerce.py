@@ -34,13 +34,14 @@ def succeeded_charges(payments: DataFrame) -> DataFrame:
 
 
 def succeeded_refunds(refunds: DataFrame) -> DataFrame:
-    """One row per refund id with a succeeded row, counted as charges are."""
+    """One row per refund id with a succeeded row, counted as charges are (reason from the first success)."""
     ok = refunds.filter(F.col("status") == "succeeded")
-    first = F.min(F.struct("created_at", F.lower("currency").alias("currency"), "payment_id"))
+    first = F.min(F.struct("created_at", F.lower("currency").alias("currency"), "payment_id", "reason"))
     return (ok.groupBy("refund_id")
             .agg(F.max("amount").alias("amount"), first.alias("__first"))
             .select("refund_id", "amount", F.col("__first.created_at").alias("created_at"),
-                    F.col("__first.currency").alias("currency"), F.col("__first.payment_id").alias("payment_id")))
+                    F.col("__first.currency").alias("currency"), F.col("__first.payment_id").alias("payment_id"),
+                    F.col("__first.reason").alias("reason")))
 
 
 def refund_adjusted_revenue(payments: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -87,6 +88,38 @@ def payment_reconciliation(silver: DataFrame, payments: DataFrame, refunds: Data
                     balance.alias("balance"), outcome.alias("outcome"))
 
 
+def refund_reason_summary(refunds: DataFrame) -> DataFrame:
+    """Per week (Monday, UTC) and reason: refunds counted once per id, refunded total and mean.
+
+    Refunds without a reason are grouped as 'unspecified'.
+    """
+    r = succeeded_refunds(refunds).select(
+        F.to_date(F.date_trunc("week", epoch_ms_to_ts("created_at"))).alias("week"),
+        F.coalesce("reason", F.lit("unspecified")).alias("reason"), "amount")
+    return r.groupBy("week", "reason").agg(
+        F.count(F.lit(1)).alias("refund_count"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("refunded"),
+        F.avg("amount").alias("mean_refund"))
+
+
+def repeat_purchase_rate(silver: DataFrame, days: int = 30) -> DataFrame:
+    """Per week of a user's first order: users, users ordering again within ``days``, and the rate.
+
+    A repeat is another order of the user created no later than ``days`` after
+    the first one. One aggregation per user, then one per cohort week.
+    """
+    o = silver.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        "user_id", "order_id", "created_at")
+    first = o.groupBy("user_id").agg(F.min(F.struct("created_at", "order_id")).alias("f"))
+    j = o.join(first, "user_id")
+    again = ((F.col("order_id") != F.col("f.order_id"))
+             & (F.col("created_at") <= F.col("f.created_at") + F.make_interval(days=F.lit(days))))
+    per_user = j.groupBy("user_id").agg(F.min("f.created_at").alias("first_order_at"),
+                                        F.max(again.cast("int")).alias("repeat"))
+    cohort = per_user.groupBy(F.to_date(F.date_trunc("week", "first_order_at")).alias("cohort_week")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("repeat").cast("bigint").alias("repeat_users"))
+    return cohort.withColumn("repeat_rate", F.col("repeat_users") / F.col("users"))
+
+
 def double_charges(payments: DataFrame) -> DataFrame:
     """Orders with two or more succeeded charges: count, total and time span."""
     return (succeeded_charges(payments)
@@ -248,6 +281,14 @@ def payment_reconciliation_job(spark, base):
     return payment_reconciliation(_silver(spark, base), load(spark, base, "payments"), load(spark, base, "refunds"))
 
 
+def refund_reason_summary_job(spark, base):
+    return refund_reason_summary(load(spark, base, "refunds"))
+
+
+def repeat_purchase_rate_job(spark, base):
+    return repeat_purchase_rate(_silver(spark, base))
+
+
 def double_charge_detection_job(spark, base):
     return double_charges(load(spark, base, "payments"))
 
@@ -304,11 +345,12 @@ JOIN (SELECT payment_id, created_at, lower(currency) AS cur, order_id,
 """
 
 REFUNDS_SQL = """
-SELECT a.refund_id, a.amount, f.created_at, f.cur AS currency, f.payment_id
+SELECT a.refund_id, a.amount, f.created_at, f.cur AS currency, f.payment_id, f.reason
 FROM (SELECT refund_id, max(amount) AS amount FROM refunds WHERE status = 'succeeded' GROUP BY 1) a
-JOIN (SELECT refund_id, created_at, lower(currency) AS cur, payment_id,
+JOIN (SELECT refund_id, created_at, lower(currency) AS cur, payment_id, reason,
              row_number() OVER (PARTITION BY refund_id
-                                ORDER BY created_at, lower(currency), payment_id NULLS FIRST) AS rn
+                                ORDER BY created_at, lower(currency), payment_id NULLS FIRST,
+                                         reason NULLS FIRST) AS rn
       FROM refunds WHERE status = 'succeeded') f
   ON a.refund_id = f.refund_id AND f.rn = 1
 """
@@ -431,3 +473,25 @@ FEATURE_LOOKUP_SQL = f"""
 SELECT r.request_id, trim(r.user_id, ' ') AS user_id, f.total_purchases, f.lifetime_value
 FROM rec_requests r LEFT JOIN ({USER_FEATURES_SQL}) f ON trim(r.user_id, ' ') = f.user_id
 """
+
+REFUND_REASON_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('week', make_timestamp(created_at * 1000)) AS DATE) AS week,
+       coalesce(reason, 'unspecified') AS reason, CAST(count(*) AS BIGINT) AS refund_count,
+       coalesce(sum(amount), 0.0) AS refunded, avg(amount) AS mean_refund
+FROM ({REFUNDS_SQL}) r GROUP BY 1, 2
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH o AS (SELECT user_id, order_id, created_at FROM ({SILVER_ORDERS_SQL}) s
+           WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT user_id, order_id AS first_id, created_at AS first_at
+      FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at, order_id NULLS FIRST) AS rn FROM o)
+      WHERE rn = 1),
+u AS (SELECT f.user_id, f.first_at,
+             max(CASE WHEN o.order_id <> f.first_id AND o.created_at <= f.first_at + INTERVAL 30 DAY
+                      THEN 1 ELSE 0 END) AS rep
+      FROM f JOIN o ON o.user_id = f.user_id GROUP BY 1, 2)
+SELECT CAST(date_trunc('week', first_at) AS DATE) AS cohort_week, CAST(count(*) AS BIGINT) AS users,
+       CAST(sum(rep) AS BIGINT) AS repeat_users, sum(rep) / count(*) AS repeat_rate
+FROM u GROUP BY 1
+"""
