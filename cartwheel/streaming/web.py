@@ -166,19 +166,24 @@ def web_event_archive_job(spark, base):
 
 
 def stock_levels_job(spark, base):
-    """Streamed per-product deduction counts (update mode) joined to the catalog."""
+    """Per-product deduction counts streamed in update mode; each micro-batch publishes the new
+    levels of the products it changed, joined to the static catalog."""
     root = job_dir(spark, "stock_levels")
-    counts_path = f"{root}/deduction_counts"
+    levels_path = f"{root}/stock_level_updates"
+    catalog = load(spark, base, "products")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{counts_path}/batch_id={batch_id}")
+        changed = batch.join(broadcast_if_small(catalog.select("product_id", "opening_stock")), "product_id", "left")
+        (changed.select("product_id", "opening_stock", F.col("units_deducted").cast("bigint"),
+                        (F.col("opening_stock").cast("bigint") - F.col("units_deducted")).alias("stock_level"))
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{levels_path}/batch_id={batch_id}"))
 
     run_available_batches(deduction_counts(stock_deductions(_events_stream(spark, base))), publish,
                           f"{root}/_checkpoints/c")
-    updates = spark.read.parquet(counts_path)
+    updates = spark.read.parquet(levels_path)
     latest = latest_by_key(updates, ["product_id"], ["batch_id"]).select("product_id", "units_deducted")
-    return stock_levels(load(spark, base, "products"), latest)
+    return stock_levels(catalog, latest)
 
 
 def stock_out_alerts_job(spark, base):

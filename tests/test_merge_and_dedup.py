@@ -96,3 +96,17 @@ def test_versions_are_added_never_overwritten(spark, tmp_dir):
     versioned.write_next(spark.createDataFrame([(2,)], "x int"), path)
     assert versioned.list_versions(spark, path) == [1, 2]
     assert [r.x for r in versioned.read_current(spark, path).collect()] == [2]
+
+
+def test_change_log_in_two_batches_equals_one(spark, odd):
+    from cartwheel.operators.cdc import apply_changes
+    from cartwheel.plans.order_log import ORDER_FIELDS
+    changes = spark.read.parquet(f"{odd}/order_changes.parquet")
+    whole = sorted(tuple(r) for r in apply_changes(None, changes, fields=ORDER_FIELDS).collect())
+    for split in (2000, 60000, 150000):
+        first = apply_changes(None, changes.filter(F.col("lsn") <= split), fields=ORDER_FIELDS)
+        stored = spark.createDataFrame(first.collect(), first.schema)
+        second = apply_changes(stored, changes.filter(F.col("lsn") > split), fields=ORDER_FIELDS)
+        assert sorted(tuple(r) for r in second.collect()) == whole
+    twice = apply_changes(apply_changes(None, changes, fields=ORDER_FIELDS), changes, fields=ORDER_FIELDS)
+    assert sorted(tuple(r) for r in twice.collect()) == whole
