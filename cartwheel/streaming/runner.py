@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,5 +61,30 @@ def final_watermark(df: DataFrame, event_time: str, delay_seconds: int):
     newest = df.agg(F.max(event_time)).first()[0]
     if newest is None:
         return None
-    import datetime as dt
     return newest - dt.timedelta(seconds=delay_seconds)
+
+
+def print_available(df: DataFrame, checkpoint: str, rows: int = 20) -> None:
+    """Print each micro-batch's records to stdout (the console sink), over the available input."""
+    query = (df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def append_to_table(df: DataFrame, table: str, checkpoint: str) -> None:
+    """Append a stream to an existing catalog table, exactly once per micro-batch."""
+    query = (df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).toTable(table))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str, checkpoint: str) -> None:
+    """Publish keyed messages (``msg_key``, ``msg_value``) to a Kafka topic (needs the Kafka connector)."""
+    out = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    query = (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

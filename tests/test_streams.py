@@ -198,3 +198,20 @@ def test_velocity_flags_a_burst_in_every_covering_window(spark):
             want.add(s)
     assert {int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) for r in got} == want
     assert all(r.order_count == 3 and r.total_amount == 30.0 for r in got) and len(want) == 8
+
+
+def test_stream_appends_to_a_named_table_once(spark, tmp_dir):
+    from cartwheel.streaming.runner import append_to_table
+    ev = spark.createDataFrame(
+        [("e1", "s", "u", "view_item", "p", "c", 1, "ip", "mobile", T0),
+         ("e1", "s", "u", "view_item", "p", "c", 1, "ip", "mobile", T0),
+         ("e2", None, "u", "search", None, None, 2, "ip", "tablet", T0)], schemas.WEB_EVENT)
+    ev.write.parquet(f"{tmp_dir}/landing")
+    spark.sql("DROP TABLE IF EXISTS staging_session_activity")
+    spark.sql(f"CREATE TABLE staging_session_activity (event_id STRING, session_id STRING, device STRING, "
+              f"active BOOLEAN) USING parquet LOCATION '{tmp_dir}/table'")
+    for _ in range(2):
+        stream = spark.readStream.schema(schemas.WEB_EVENT).parquet(f"{tmp_dir}/landing")
+        append_to_table(sw.session_activity(stream), "staging_session_activity", f"{tmp_dir}/ck")
+    got = sorted((r.event_id, r.session_id, r.device, r.active) for r in spark.table("staging_session_activity").collect())
+    assert got == [("e1", "s", "mobile", True), ("e2", None, "tablet", True)]
