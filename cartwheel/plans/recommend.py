@@ -291,11 +291,13 @@ def serve(spark: SparkSession, tm: TrainedModel, requests: DataFrame, web_events
     hyb = hybrid(spark, tm, web_events, max_k, work, hybrid_users).select(
         F.col("user_id").alias("user_key"), "product_id", F.col("score").alias("c"), "rank")
     pop = popular.select("product_id", F.col("score").alias("c"), "rank")
-    fallback = req.filter(F.col("serving_mode") == "fallback").join(F.broadcast(pop.withColumn("__all", F.lit(1))),
-                                                                     F.lit(1) == F.col("__all")).drop("__all")
+    # each fallback request takes the first k entries of the (at most 100-row) popular list
+    fallback = (req.filter(F.col("serving_mode") == "fallback")
+                .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("k"))))
+                .join(F.broadcast(pop), "rank"))
     lists = (req.filter(F.col("serving_mode") == "batch_only").join(batch, "user_key")
              .unionByName(req.filter(F.col("serving_mode") == "hybrid").join(hyb, "user_key"))
-             .unionByName(fallback))
+             .unionByName(fallback, allowMissingColumns=True))
     lists = lists.filter(F.col("rank") <= F.col("k"))
     items = F.sort_array(F.collect_list(F.struct((-F.col("c")).alias("neg"), F.col("product_id"), F.col("c"))))
     resp = lists.groupBy("request_id", "user_id", "serving_mode").agg(items.alias("items"))
