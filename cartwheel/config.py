@@ -20,16 +20,20 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
                   app_name: str = "cartwheel", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job assumes.
 
     Times are interpreted in UTC; adaptive execution re-plans joins and
-    coalesces small shuffle partitions at run time.
+    coalesces small shuffle partitions at run time. Pass ``master=None`` and
+    ``shuffle_partitions=None`` under spark-submit to keep the cluster's values.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

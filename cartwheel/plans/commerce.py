@@ -274,60 +274,74 @@ def _silver(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refund_adjusted_revenue_job(spark, base):
+    """Daily charged, refunded and net amounts per currency, each charge and refund once."""
     return refund_adjusted_revenue(load(spark, base, "payments"), load(spark, base, "refunds"))
 
 
 def payment_reconciliation_job(spark, base):
+    """Each order's amount against its charges and refunds: unpaid, underpaid, paid or overpaid."""
     return payment_reconciliation(_silver(spark, base), load(spark, base, "payments"), load(spark, base, "refunds"))
 
 
 def refund_reason_summary_job(spark, base):
+    """Weekly refunds per reason: count, refunded total and mean refund."""
     return refund_reason_summary(load(spark, base, "refunds"))
 
 
 def repeat_purchase_rate_job(spark, base):
+    """Per first-order week: users, users ordering again within 30 days, and the rate."""
     return repeat_purchase_rate(_silver(spark, base))
 
 
 def double_charge_detection_job(spark, base):
+    """Orders charged successfully more than once, with count, total and time span."""
     return double_charges(load(spark, base, "payments"))
 
 
 def order_fulfilment_time_job(spark, base):
+    """Hours from an order's creation to its first completion."""
     return fulfilment_time(load(spark, base, "raw_orders"))
 
 
 def order_event_items_job(spark, base):
+    """Nested order events flattened to one row per basket item with its line amount."""
     return order_event_items(load(spark, base, "order_events"))
 
 
 def revenue_by_category_job(spark, base):
+    """Daily units, orders and basket revenue per catalog category."""
     return revenue_by_category(load(spark, base, "order_events"), load(spark, base, "products"))
 
 
 def popular_products_job(spark, base):
+    """The 100 catalog products in the most created orders, ranked and scored."""
     return popular_products(load(spark, base, "order_events"), load(spark, base, "products"))
 
 
 def amount_drift_job(spark, base):
+    """Days whose mean order amount leaves three deviations of the previous four weeks."""
     return amount_drift(_silver(spark, base))
 
 
 def order_amount_quantiles_job(spark, base):
+    """Daily order count, min, max and approximate median, p90 and p99 amounts."""
     return order_amount_quantiles(_silver(spark, base))
 
 
 def rolling_amount_zscore_job(spark, base):
+    """Each order's z-score against the user's last twenty orders, with the alert flag."""
     return amount_zscores(_silver(spark, base)).select(
         "order_id", "user_id", "created_at", "total_amount", "window_rows", "rolling_mean",
         "rolling_std", "z_score", "is_alert")
 
 
 def user_rfm_job(spark, base):
+    """Recency, frequency and monetary value per user as of a date."""
     return user_rfm(_silver(spark, base))
 
 
 def feature_lookup_job(spark, base):
+    """User features for the (trimmed) user of every recommendation request."""
     feats = user_features(_silver(spark, base), dt.datetime.now(dt.timezone.utc))
     return feature_lookup(load(spark, base, "rec_requests"), feats)
 

@@ -171,18 +171,21 @@ def merge_status_batch(spark: SparkSession, silver_path: str, batch: DataFrame)
 # ---------------------------------------------------------------- jobs over a data folder
 
 def bronze_ingest_job(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert landed raw orders into bronze on order_id; keyless rows go to the reject table."""
     root = job_dir(spark, "bronze_ingest")
     return ingest_raw_to_bronze(spark, table_path(base, "raw_orders"), f"{root}/bronze",
                                 f"{root}/rejects")
 
 
 def silver_orders_job(spark: SparkSession, base: str) -> DataFrame:
+    """Bronze, then cleaned silver upserted on the trimmed order_id."""
     paths = LakehousePaths(job_dir(spark, "silver_orders"))
     ingest_raw_to_bronze(spark, table_path(base, "raw_orders"), paths.bronze, paths.rejects)
     return clean_bronze_to_silver(spark, paths.bronze, paths.silver, paths.rejects)
 
 
 def user_feature_build_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per-user purchase count, lifetime value and mean order value, rebuilt from silver."""
     paths = LakehousePaths(job_dir(spark, "user_feature_build"))
     ingest_raw_to_bronze(spark, table_path(base, "raw_orders"), paths.bronze, paths.rejects)
     clean_bronze_to_silver(spark, paths.bronze, paths.silver, paths.rejects)
@@ -190,6 +193,7 @@ def user_feature_build_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lakehouse_nightly_job(spark: SparkSession, base: str) -> DataFrame:
+    """Nightly run: raw orders into bronze, bronze into silver, silver into user features."""
     return run_nightly(spark, table_path(base, "raw_orders"),
                        LakehousePaths(job_dir(spark, "lakehouse_nightly")))
 
@@ -202,6 +206,7 @@ def load_warehouse_staging(spark: SparkSession, silver: DataFrame, table: str, l
 
 
 def warehouse_staging_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """Copy silver orders into a named warehouse staging table, replacing it."""
     root = job_dir(spark, "warehouse_staging_load")
     silver = silver_from_raw(load(spark, base, "raw_orders"))
     return load_warehouse_staging(spark, silver, "stg_silver_orders", f"{root}/stg_silver_orders")

@@ -310,6 +310,7 @@ def serve(spark: SparkSession, tm: TrainedModel, requests: DataFrame, web_events
 # ---------------------------------------------------------------- jobs over a data folder
 
 def recommender_training_job(spark: SparkSession, base: str) -> DataFrame:
+    """Train explicit ALS, save it with its id index, and report held-out error."""
     root = job_dir(spark, "recommender_training")
     tm, train, test = train_explicit(load(spark, base, "ratings"))
     save_model(tm, f"{root}/explicit")
@@ -319,6 +320,7 @@ def recommender_training_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def implicit_recommender_training_job(spark, base):
+    """Train implicit ALS on web interactions and return each user's top five products."""
     root = job_dir(spark, "implicit_recommender_training")
     tm = train_implicit(user_interactions(load(spark, base, "web_events")))
     save_model(tm, f"{root}/implicit")
@@ -332,16 +334,19 @@ def _explicit_model(spark: SparkSession, base: str, root: str) -> TrainedModel:
 
 
 def recommend_top_k_job(spark, base):
+    """Top five catalog products per trained user with a 0-to-1 confidence."""
     root = job_dir(spark, "recommend_top_k")
     return recommend_top_k(spark, _explicit_model(spark, base, root), DEFAULT_K, root).drop("batch_score")
 
 
 def recommend_hybrid_job(spark, base):
+    """Top five products per user blending batch scores with the latest session."""
     root = job_dir(spark, "recommend_hybrid")
     return hybrid(spark, _explicit_model(spark, base, root), load(spark, base, "web_events"), DEFAULT_K, root)
 
 
 def recommendation_serving_job(spark, base):
+    """Answer every recommendation request in hybrid, batch-only or popular-fallback mode."""
     root = job_dir(spark, "recommendation_serving")
     tm = _explicit_model(spark, base, root)
     products = load(spark, base, "products")

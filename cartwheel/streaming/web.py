@@ -139,12 +139,14 @@ def _events_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_deduction_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stream a one-unit stock deduction for every distinct add-to-cart event."""
     root = job_dir(spark, "stock_deduction_stream")
     run_available(stock_deductions(_events_stream(spark, base)), f"{root}/deductions", f"{root}/_checkpoints/d")
     return read_sink(spark, f"{root}/deductions")
 
 
 def session_activity_stream_job(spark, base):
+    """Stream each distinct event's session, device and active flag to a staging table."""
     root = job_dir(spark, "session_activity_stream")
     run_available(session_activity(_events_stream(spark, base)), f"{root}/staging_session_activity",
                   f"{root}/_checkpoints/a")
@@ -152,12 +154,14 @@ def session_activity_stream_job(spark, base):
 
 
 def web_event_dedup_stream_job(spark, base):
+    """Stream each web event once, however often it was redelivered."""
     root = job_dir(spark, "web_event_dedup_stream")
     run_available(dedup_events(_events_stream(spark, base)), f"{root}/events", f"{root}/_checkpoints/e")
     return read_sink(spark, f"{root}/events", schemas.WEB_EVENT)
 
 
 def web_event_archive_job(spark, base):
+    """Stream web events into Parquet folders partitioned by event date."""
     root = job_dir(spark, "web_event_archive")
     run_available(with_event_date(_events_stream(spark, base)), f"{root}/archive", f"{root}/_checkpoints/a",
                   partition_by=["event_date"])
@@ -187,6 +191,7 @@ def stock_levels_job(spark, base):
 
 
 def stock_out_alerts_job(spark, base):
+    """Catalog products whose deductions reached opening stock, and when."""
     return stock_outs(load(spark, base, "products"), stock_deductions(load(spark, base, "web_events")))
 
 
