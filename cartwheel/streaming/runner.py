@@ -16,6 +16,35 @@ def dedupe(df: DataFrame, keys: Sequence[str], event_time: str, delay: str) -> D
     return df.dropDuplicates(list(keys))
 
 
+class state_partitions:
+    """Start streams with one state partition per core of the cluster.
+
+    Stateful operators keep as many state-store partitions as the shuffle had
+    when the query first started (the checkpoint pins it afterwards), so the
+    setting is applied around ``start()`` only.
+    """
+
+    def __init__(self, spark: SparkSession, partitions: int | None = None):
+        self.spark = spark
+        self.partitions = partitions or spark.sparkContext.defaultParallelism
+        self.saved = None
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_available(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet",
                   partition_by: Sequence[str] | None = None, query_name: str | None = None) -> None:
     """Process everything available now into an exactly-once file sink, then stop.
@@ -29,10 +58,9 @@ def run_available(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "pa
         writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    with state_partitions(df.sparkSession):
+        query = writer.start()
+    _await(query)
 
 
 def run_available_batches(df: DataFrame, handler, checkpoint: str, output_mode: str = "update") -> None:
@@ -41,11 +69,10 @@ def run_available_batches(df: DataFrame, handler, checkpoint: str, output_mode:
     The handler must be idempotent per batch id: a batch replayed after a
     failure rewrites the same output.
     """
-    query = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .outputMode(output_mode).trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    with state_partitions(df.sparkSession):
+        query = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+                 .outputMode(output_mode).trigger(availableNow=True).start())
+    _await(query)
 
 
 def read_sink(spark: SparkSession, sink_path: str, schema=None, fmt: str = "parquet") -> DataFrame:
@@ -73,11 +100,10 @@ def print_available(df: DataFrame, checkpoint: str, rows: int = 20) -> None:
 
 def append_to_table(df: DataFrame, table: str, checkpoint: str) -> None:
     """Append a stream to an existing catalog table, exactly once per micro-batch."""
-    query = (df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).toTable(table))
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    with state_partitions(df.sparkSession):
+        query = (df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+                 .trigger(availableNow=True).toTable(table))
+    _await(query)
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str, checkpoint: str) -> None:
