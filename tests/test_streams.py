@@ -215,3 +215,52 @@ def test_stream_appends_to_a_named_table_once(spark, tmp_dir):
         append_to_table(sw.session_activity(stream), "staging_session_activity", f"{tmp_dir}/ck")
     got = sorted((r.event_id, r.session_id, r.device, r.active) for r in spark.table("staging_session_activity").collect())
     assert got == [("e1", "s", "mobile", True), ("e2", None, "tablet", True)]
+
+
+def _web_rows(n=120, seed=5):
+    import random
+    rnd = random.Random(seed)
+    start = 1736150400000
+    rows, arrival = [], start
+    for i in range(n):
+        arrival += rnd.randint(60_000, 7_200_000)
+        late = rnd.random() < 0.1
+        t = arrival - (rnd.randint(3_600_000, 2 * 86_400_000) if late else rnd.randint(0, 60_000))
+        received = dt.datetime.fromtimestamp(arrival / 1000, dt.timezone.utc)
+        rows.append((f"e{i:03d}", f"s{rnd.randint(0, 6)}", "u", "view_item", "p", "c", t, "ip",
+                     rnd.choice(["mobile", "desktop"]), received))
+    rows.append(rows[7])   # a redelivered event
+    return rows
+
+
+def _land_events(spark, rows, folder, parts):
+    import time
+    rows = sorted(rows, key=lambda r: r[9])
+    size = math.ceil(len(rows) / parts)
+    for i in range(parts):
+        spark.createDataFrame(rows[i * size:(i + 1) * size], schemas.WEB_EVENT).coalesce(1) \
+            .write.mode("append").parquet(folder)
+        time.sleep(0.05)
+
+
+def test_windows_over_several_batches_and_a_restart_equal_the_batch_rule(spark, tmp_dir):
+    rows = _web_rows()
+    _land_events(spark, rows, f"{tmp_dir}/landing", 5)
+
+    def stream():
+        return spark.readStream.schema(schemas.WEB_EVENT).option("maxFilesPerTrigger", "2").parquet(
+            f"{tmp_dir}/landing")
+
+    for _ in range(2):   # the second run restarts from the checkpoints
+        run_available(sw.device_activity(stream()), f"{tmp_dir}/windows", f"{tmp_dir}/ck_w")
+        run_available(sw.session_stats(stream()), f"{tmp_dir}/sessions", f"{tmp_dir}/ck_s")
+    static = spark.createDataFrame(rows, schemas.WEB_EVENT)
+    newest = max(r[6] for r in rows)
+    wm = dt.datetime.fromtimestamp((newest - 3 * 86_400_000) / 1000, dt.timezone.utc).replace(tzinfo=None)
+    closed = sw.device_activity(static).filter(F.col("window_end") <= F.lit(wm))
+    assert closed.count() > 10
+    _same(read_sink(spark, f"{tmp_dir}/windows").select(*closed.columns), closed)
+    cols = ["session_id", "device_type", "session_start", "session_end", "event_count"]
+    closed_sessions = sw.sessions_batch(static).filter(F.col("closes_at") <= F.lit(wm)).select(*cols)
+    assert closed_sessions.count() > 10
+    _same(read_sink(spark, f"{tmp_dir}/sessions").select(*cols), closed_sessions)
