@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet files")
-    run.add_argument("--out", help="write the result here (overwrites)")
+    run.add_argument("--out", help="write the result to this new folder (it must not exist)")
     run.add_argument("--format", default="parquet")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", default=None)
@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         ensure_checkpoint_dir(spark, args.checkpoint_dir)
     result = jobs[args.job](spark, args.data)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode("errorifexists").format(args.format).save(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -9,6 +9,7 @@ Features are rebuilt from silver on every run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,13 +112,16 @@ def user_features(silver: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def generate_user_features(spark: SparkSession, silver_path: str, features_path: str,
                            as_of: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the Parquet feature table from the current silver, replacing it whole."""
+    """Rebuild the Parquet feature table from the current silver, replacing it whole.
+
+    Each run writes a complete new version, which becomes the table's content;
+    users gone from silver are gone from it. Older versions are not deleted.
+    """
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     silver = versioned.read_current(spark, silver_path)
     if silver is None:
         raise FileNotFoundError(f"no silver table at {silver_path}")
-    user_features(silver, as_of).write.mode("overwrite").parquet(features_path)
-    return spark.read.parquet(features_path)
+    return spark.read.parquet(versioned.write_next(user_features(silver, as_of), features_path))
 
 
 @dataclass
@@ -199,9 +203,16 @@ def lakehouse_nightly_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_warehouse_staging(spark: SparkSession, silver: DataFrame, table: str, location: str) -> DataFrame:
-    """Replace a named warehouse staging table with the given silver rows."""
+    """Replace a named warehouse staging table with the given silver rows.
+
+    The rows go to a new load folder below ``location`` and the table name is
+    repointed to it, so a second load replaces the content without deleting
+    the earlier files.
+    """
+    folder = f"{location}/load-{uuid.uuid4().hex}"
+    silver.write.format("parquet").save(folder)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    silver.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
     return spark.table(table)
 
 

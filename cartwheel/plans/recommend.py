@@ -55,9 +55,9 @@ class TrainedModel:
 
 def save_model(tm: TrainedModel, path: str) -> None:
     """Persist the ALS model with its parameters and both id indexes."""
-    tm.model.write().overwrite().save(f"{path}/model")
-    tm.users.write.mode("overwrite").parquet(f"{path}/user_index")
-    tm.items.write.mode("overwrite").parquet(f"{path}/item_index")
+    tm.model.write().save(f"{path}/model")
+    tm.users.write.parquet(f"{path}/user_index")
+    tm.items.write.parquet(f"{path}/item_index")
 
 
 def load_model(spark: SparkSession, path: str) -> TrainedModel:
@@ -120,12 +120,17 @@ def holdout_error(tm: TrainedModel, train: DataFrame, test: DataFrame) -> DataFr
 
 
 def _negated(spark: SparkSession, tm: TrainedModel, path: str) -> ALSModel:
-    """The same model with user factors negated: its top-1 item is the user's lowest-scored item."""
-    tm.model.write().overwrite().save(path)
+    """The same model with user factors negated: its top-1 item is the user's lowest-scored item.
+
+    Written as a fresh model folder (metadata, item factors, negated user
+    factors) in the layout ALSModel.load reads.
+    """
+    tm.model.write().save(f"{path}/source")
+    spark.read.parquet(f"{path}/source/itemFactors").write.parquet(f"{path}/model/itemFactors")
     neg = tm.model.userFactors.select("id", F.transform("features", lambda x: -x).alias("features"))
-    neg.write.mode("overwrite").parquet(f"{path}/userFactors_negated")
-    spark.read.parquet(f"{path}/userFactors_negated").write.mode("overwrite").parquet(f"{path}/userFactors")
-    return ALSModel.load(path)
+    neg.write.parquet(f"{path}/model/userFactors")
+    spark.read.text(f"{path}/source/metadata").coalesce(1).write.text(f"{path}/model/metadata")
+    return ALSModel.load(f"{path}/model")
 
 
 def _recommend(model: ALSModel, k: int, users: DataFrame | None) -> DataFrame:

@@ -11,6 +11,7 @@ from cartwheel.config import job_dir
 from cartwheel.operators.dedup import latest_by_key
 from cartwheel.operators.sequence import BUCKET, SEQ, hour_bucket, neighbour_values, with_sequence
 from cartwheel.operators.sizing import broadcast_if_small
+from cartwheel.sources import versioned
 from cartwheel.sources.tables import load, stream_table
 from cartwheel.streaming.runner import (dedupe, final_watermark, read_sink, run_available,
                                         run_available_batches)
@@ -177,11 +178,13 @@ def stock_levels_job(spark, base):
     catalog = load(spark, base, "products")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        target = f"{levels_path}/batch_id={batch_id}"
+        if versioned.path_exists(spark, f"{target}/_SUCCESS"):
+            return  # a replayed batch whose output was already committed
         changed = batch.join(broadcast_if_small(catalog.select("product_id", "opening_stock")), "product_id", "left")
         (changed.select("product_id", "opening_stock", F.col("units_deducted").cast("bigint"),
                         (F.col("opening_stock").cast("bigint") - F.col("units_deducted")).alias("stock_level"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{levels_path}/batch_id={batch_id}"))
+         .write.parquet(target))
 
     run_available_batches(deduction_counts(stock_deductions(_events_stream(spark, base))), publish,
                           f"{root}/_checkpoints/c")
