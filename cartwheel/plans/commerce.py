@@ -120,6 +120,23 @@ def repeat_purchase_rate(silver: DataFrame, days: int = 30) -> DataFrame:
     return cohort.withColumn("repeat_rate", F.col("repeat_users") / F.col("users"))
 
 
+def payment_method_mix(silver: DataFrame) -> DataFrame:
+    """Per week (Monday, UTC) and payment method: orders, revenue and each method's share of the week.
+
+    Shares come from a second aggregation per week joined back, so no window
+    spans a whole week's orders.
+    """
+    o = silver.filter(F.col("created_at").isNotNull()).select(
+        F.to_date(F.date_trunc("week", "created_at")).alias("week"), "payment_method", "total_amount")
+    per_method = o.groupBy("week", "payment_method").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"))
+    per_week = per_method.groupBy("week").agg(F.sum("orders").alias("__wo"), F.sum("revenue").alias("__wr"))
+    j = per_method.join(per_week, "week")
+    return j.select("week", "payment_method", "orders", "revenue",
+                    (F.col("orders") / F.col("__wo")).alias("order_share"),
+                    F.when(F.col("__wr") != 0, F.col("revenue") / F.col("__wr")).alias("revenue_share"))
+
+
 def double_charges(payments: DataFrame) -> DataFrame:
     """Orders with two or more succeeded charges: count, total and time span."""
     return (succeeded_charges(payments)
@@ -293,6 +310,11 @@ def repeat_purchase_rate_job(spark, base):
     return repeat_purchase_rate(_silver(spark, base))
 
 
+def payment_method_mix_job(spark, base):
+    """Weekly orders, revenue and share per payment method from silver orders."""
+    return payment_method_mix(_silver(spark, base))
+
+
 def double_charge_detection_job(spark, base):
     """Orders charged successfully more than once, with count, total and time span."""
     return double_charges(load(spark, base, "payments"))
@@ -509,3 +531,13 @@ SELECT CAST(date_trunc('week', first_at) AS DATE) AS cohort_week, CAST(count(*)
        CAST(sum(rep) AS BIGINT) AS repeat_users, sum(rep) / count(*) AS repeat_rate
 FROM u GROUP BY 1
 """
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('week', created_at) AS DATE) AS week, payment_method,
+                  CAST(count(*) AS BIGINT) AS orders, coalesce(sum(total_amount), 0.0) AS revenue
+           FROM ({SILVER_ORDERS_SQL}) s WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT week, payment_method, orders, revenue, orders / sum(orders) OVER (PARTITION BY week) AS order_share,
+       CASE WHEN sum(revenue) OVER (PARTITION BY week) <> 0
+            THEN revenue / sum(revenue) OVER (PARTITION BY week) END AS revenue_share
+FROM m
+"""
