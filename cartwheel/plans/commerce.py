@@ -66,7 +66,7 @@ def refund_adjusted_revenue(payments: DataFrame, refunds: DataFrame) -> DataFram
 
 def payment_reconciliation(silver: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
     """Classify each order as unpaid, underpaid, paid or overpaid against its charges and refunds."""
-    charges = succeeded_charges(payments)
+    charges = succeeded_charges(payments).checkpoint()  # read twice: paid per order, and refunds' orders
     refunds_by_order = (succeeded_refunds(refunds).select("payment_id", F.col("amount").alias("refund"))
                         .join(charges.select("payment_id", "order_id"), "payment_id")
                         .groupBy("order_id").agg(F.sum("refund").alias("refunded")))
