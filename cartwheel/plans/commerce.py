@@ -203,6 +203,7 @@ def popular_products(order_events: DataFrame, products: DataFrame, top: int = 10
     counts = (lines.join(catalog, "product_id").groupBy("product_id")
               .agg(F.count_distinct("order_id").alias("orders")))
     best = counts.orderBy(F.col("orders").desc(), F.col("product_id").asc()).limit(top)
+    # both windows run over the at most ``top`` rows left after the top-k sort
     w = Window.orderBy(F.col("orders").desc(), F.col("product_id").asc())
     whole = Window.partitionBy(F.lit(1))
     return best.select(
