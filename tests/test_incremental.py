@@ -44,3 +44,22 @@ def test_file_stream_loader_loads_each_landing_file_once(spark, tmp_dir):
     assert ingest_new_files(spark, landing, schema, f"{tmp_dir}/raw", f"{tmp_dir}/ck").count() == 2
     land("f2", [{"order_id": "b", "total_amount": "N/A", "updated_at": 2}])
     assert ingest_new_files(spark, landing, schema, f"{tmp_dir}/raw", f"{tmp_dir}/ck").count() == 3
+
+
+def test_retention_window_bounds_minus_one_and_idempotence(spark):
+    import datetime as dt
+
+    from cartwheel.plans.web import retention_from_days, retention_window
+    base = dt.datetime(2025, 3, 10)
+    rows = [(f"e{i}", base - dt.timedelta(days=d)) for i, d in enumerate([0, 1, 3, 6.9, 7, 7.1, 30])]
+    rows.append(("future", base + dt.timedelta(hours=1)))
+    rows.append(("e0", base))   # a repeated row stays as often as it occurs
+    df = spark.createDataFrame(rows, "event_id string, received_at timestamp")
+    week = retention_window(df, "received_at", base, retention_from_days(7))
+    assert sorted(r.event_id for r in week.collect()) == ["e0", "e0", "e1", "e2", "e3"]
+    again = retention_window(week, "received_at", base, retention_from_days(7))
+    assert sorted(r.event_id for r in again.collect()) == sorted(r.event_id for r in week.collect())
+    everything = retention_window(df, "received_at", base, retention_from_days(-1))
+    assert everything.count() == len(rows) - 1   # all but the row after as_of
+    newest = retention_window(df, "received_at", None, retention_from_days(3))
+    assert sorted(r.event_id for r in newest.collect()) == ["e0", "e0", "e1", "future"]
