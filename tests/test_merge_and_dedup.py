@@ -110,3 +110,18 @@ def test_change_log_in_two_batches_equals_one(spark, odd):
         assert sorted(tuple(r) for r in second.collect()) == whole
     twice = apply_changes(apply_changes(None, changes, fields=ORDER_FIELDS), changes, fields=ORDER_FIELDS)
     assert sorted(tuple(r) for r in twice.collect()) == whole
+
+
+def test_null_keys_bypass_the_join_and_keep_their_rows(spark, capsys):
+    from cartwheel.operators.joins import left_join_on_key
+    left = spark.range(300).select(F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(
+        (F.col("id") % 7).cast("string")).alias("k"), F.col("id").alias("v"))
+    right = spark.createDataFrame([(str(i), i * 10) for i in range(5)], "k string, w long")
+    out = left_join_on_key(left, right, "k")
+    rows = out.collect()
+    assert len(rows) == 300
+    assert all(r.w is None for r in rows if r.k is None) and sum(r.k is None for r in rows) == 100
+    assert all(r.w == int(r.k) * 10 for r in rows if r.k is not None and int(r.k) < 5)
+    capsys.readouterr()
+    out.explain(mode="formatted")
+    assert "isnotnull(k" in capsys.readouterr().out.replace(" ", "")
