@@ -16,6 +16,9 @@ _VERSION = re.compile(r"^version-(\d{6})$")
 
 
 def _fs(spark: SparkSession, path: str):
+    # PySpark has no API to list or test folders, so use Hadoop's FileSystem
+    # through the session's JVM gateway: it works the same on local disk,
+    # HDFS and object stores.
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
