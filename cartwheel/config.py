@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,3 +68,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/cartwheel/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this library importable on the executors, once per application (as --py-files does)."""
+    sc = spark.sparkContext
+    if getattr(sc, "_cartwheel_shipped", False):
+        return
+    package = os.path.dirname(os.path.realpath(__file__))
+    target = os.path.realpath(tempfile.mkdtemp(prefix="cartwheel-pkg-"))
+    archive = shutil.make_archive(os.path.join(target, "cartwheel"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    sc._cartwheel_shipped = True
