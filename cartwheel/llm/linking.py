@@ -17,6 +17,14 @@ def shared(members: DataFrame) -> DataFrame:
     return counted.filter("low < high").select("bucket", "id")
 
 
+def without_fullest(members: DataFrame, spare: DataFrame) -> DataFrame:
+    """Each id's rows without those of its ``spare`` fullest buckets. ``spare``: id, spare."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"))
+    fullest = Window.partitionBy("id").orderBy(F.desc("held"), "bucket")
+    ranked = members.join(sizes, "bucket").withColumn("place", F.row_number().over(fullest))
+    return ranked.join(spare, "id").filter("place > spare").select("bucket", "id")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id of each connected group: id, component; only ids that have links.
 
@@ -38,24 +46,31 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], spare: DataFrame | None = None) -> DataFrame:
     """Groups of ids linked by verified pairs that share a bucket: id, component.
 
     ``members`` holds bucket, id. ``verify`` keeps the true links among pairs
-    (a, b). Each bucket first tests its ids against one of them; most buckets
-    are one group after that. Pairs are formed only in the others, and only
-    between ids whose groups still differ, so no link that would join two
-    groups is missed.
+    (a, b). Each bucket first tests its ids against its smallest and its largest
+    one; most buckets are one group after that. Pairs are formed only in the
+    others, and only between ids whose groups still differ, so no link that
+    would join two groups is missed.
+
+    ``spare`` (id, spare) says how many buckets an id shares with every similar
+    id beyond the one it needs. That many of its fullest buckets need not be
+    searched from its side, which leaves out what is common to many ids.
     """
-    pivots = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).filter("a < last").drop("last")
-    star = stored(members.join(pivots, "bucket").filter("a < id").select("a", F.col("id").alias("b")).distinct(), "candidates")
+    ends = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    star = members.join(ends, "bucket").select(F.explode(F.array(
+        F.struct(F.col("low").alias("a"), F.col("id").alias("b")), F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("pair"))
+    star = stored(star.select("pair.*").filter("a < b").distinct(), "candidates")
     links = stored(verify(star), "links")
     groups = components(links)
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
     open_members = stored(placed.join(mixed, "bucket"), "open")
+    searching = open_members if spare is None else open_members.join(without_fullest(members, spare), ["bucket", "id"], "left_semi")
     other = open_members.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = open_members.withColumnRenamed("id", "a").join(other, "bucket").filter("a < b and component != other").select("a", "b")
-    pairs = pairs.distinct().join(star, ["a", "b"], "left_anti")
+    pairs = searching.withColumnRenamed("id", "a").join(other, "bucket").filter("component != other")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
     more = stored(verify(pairs), "links")
     return groups if more.isEmpty() else components(links.unionByName(more))

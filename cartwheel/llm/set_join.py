@@ -5,7 +5,9 @@ that are similar enough differ in few elements, fewer than there are segments,
 so some segment holds the same subset in both. Every document indexes the
 subsets of just as many segments as could differ, plus one, taking the largest
 subsets first because they are the rarest; the order is global, so a shared
-subset is found from one side or the other. Where a small set has too few
+subset is found from one side or the other. A few more subsets are indexed than
+needed, so that each document can skip those that very many documents hold, such
+as the inside of a common passage. Where a small set has too few
 filled segments, subsets with one element deleted are indexed too, which allows
 for one difference inside a segment. Candidates are compared exactly.
 """
@@ -27,6 +29,8 @@ from cartwheel.llm.shingles import U64, mix, shingle_sets
 SIMILARITY = 80
 # Subsets are named by this many bits; a clash only costs a comparison.
 NAME_BITS = 44
+# One spare subset is indexed for so many elements.
+SPARE_SHARE = 25
 # Documents compared with one copy of the document that they share a bucket with.
 PAIRS_PER_COPY = 256
 
@@ -46,13 +50,13 @@ def bands(size: int) -> list[int]:
     return [own, own - 1] if SIMILARITY * size <= 100 * ((1 << own) - 1) else [own]
 
 
-def subset_names(elements: np.ndarray) -> np.ndarray:
-    """The indexed segment subsets of one set, as integers."""
+def subset_names(elements: np.ndarray) -> tuple[np.ndarray, int]:
+    """The indexed segment subsets of one set, as integers, and how many of them are spare."""
     size = len(elements)
     needed = most_differences(size) + 1
     if needed == 1:
-        return np.zeros(0, np.int64)  # only an equal set is similar
-    values, names = mix(elements), []
+        return np.zeros(0, np.int64), 0  # only an equal set is similar
+    values, names, spare = mix(elements), [], size // SPARE_SHARE
     for band in bands(size):
         segments = (3 << band) // 4 + 2
         segment = (elements >> U64(20)) % U64(segments)
@@ -62,14 +66,15 @@ def subset_names(elements: np.ndarray) -> np.ndarray:
         label = mix(used + U64(band << 40))
         if len(used) >= needed:
             whole = mix(sums + label)
-            chosen = np.lexsort((whole, count))[-needed:]
-            names.append(whole[chosen])
+            spare = min(spare, len(used) - needed)
+            names.append(whole[np.lexsort((whole, count))[-needed - spare:]])
             continue
+        spare = 0
         left = np.repeat(sums + label, count) - values[order]
         names += [mix(sums + label), mix(left[np.repeat(count, count) > 1])]
         if np.minimum(count, 2).sum() < needed:
             names.append(mix(mix(np.setdiff1d(np.arange(segments, dtype=U64), used) + U64(band << 40))))
-    return (np.unique(np.concatenate(names)) & U64((1 << NAME_BITS) - 1)).astype(np.int64)
+    return np.unique(np.concatenate(names) & U64((1 << NAME_BITS) - 1)).astype(np.int64), spare
 
 
 def histogram(elements: np.ndarray) -> bytes:
@@ -96,13 +101,14 @@ def profile(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 1 << 20):
             sets = shingle_sets(batch.column("text").to_pylist())
+            indexed = [subset_names(s) for s in sets]
             digests = [[int(mix(s ^ U64(k)).sum(dtype=U64)).to_bytes(8, "big") for k in (0, 0xA5A5A5A5)] for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([a + b for a, b in digests], pa.binary()),
-                pa.array(map(histogram, sets), pa.binary()), pa.array(map(subset_names, sets), pa.list_(pa.int64()))],
-                ["doc_id", "size", "digest", "parts", "names"])
+                pa.array(map(histogram, sets), pa.binary()), pa.array([n for n, _ in indexed], pa.list_(pa.int64())), pa.array([k for _, k in indexed], pa.int32())],
+                ["doc_id", "size", "digest", "parts", "names", "spare"])
 
-    return map_arrow(docs, run, "doc_id long, size long, digest binary, parts binary, names array<long>")
+    return map_arrow(docs, run, "doc_id long, size long, digest binary, parts binary, names array<long>, spare int")
 
 
 def plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -166,8 +172,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = stored(shared(names), "members")
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     needed = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    light = stored(profiles.select("doc_id", "size", "parts").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "parts")
-    groups = linked_groups(members, lambda pairs: similar(stored(plausible(pairs, light), "plausible"), needed))
+    light = stored(profiles.select("doc_id", "size", "parts", "spare").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "parts")
+    groups = linked_groups(members, lambda pairs: similar(stored(plausible(pairs, light), "plausible"), needed),
+                           light.select(F.col("doc_id").alias("id"), "spare"))
     kinds = kinds.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component_id"))
     return profiles.select("doc_id", F.col("size").alias("n_shingles"), "digest").join(kinds, "digest", "left").select(
