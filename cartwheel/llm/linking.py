@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored
@@ -46,7 +46,8 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], spare: DataFrame | None = None) -> DataFrame:
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], marks: DataFrame,
+                  close: Callable[[Column, Column], Column], spare: DataFrame | None = None) -> DataFrame:
     """Groups of ids linked by verified pairs that share a bucket: id, component.
 
     ``members`` holds bucket, id. ``verify`` keeps the true links among pairs
@@ -55,6 +56,9 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     others, and only between ids whose groups still differ, so no link that
     would join two groups is missed.
 
+    ``marks`` (id, mark) and ``close`` rule out most false pairs while they are
+    formed: ``close`` must hold for the marks of every true link.
+
     ``spare`` (id, spare) says how many buckets an id shares with every similar
     id beyond the one it needs. That many of its fullest buckets need not be
     searched from its side, which leaves out what is common to many ids.
@@ -67,10 +71,11 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     groups = components(links)
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
-    open_members = stored(placed.join(mixed, "bucket"), "open")
+    open_members = stored(placed.join(mixed, "bucket").join(marks, "id"), "open")
     searching = open_members if spare is None else open_members.join(without_fullest(members, spare), ["bucket", "id"], "left_semi")
-    other = open_members.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = searching.withColumnRenamed("id", "a").join(other, "bucket").filter("component != other")
+    other = open_members.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"), F.col("mark").alias("other_mark"))
+    searching = searching.withColumnRenamed("id", "a").withColumnRenamed("bucket", "own")
+    pairs = searching.join(other, (F.col("own") == F.col("bucket")) & (F.col("component") != F.col("other")) & close(F.col("mark"), F.col("other_mark")))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
     more = stored(verify(pairs), "links")
     return groups if more.isEmpty() else components(links.unionByName(more))

@@ -174,6 +174,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     needed = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     light = stored(profiles.select("doc_id", "size", "parts", "spare").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "parts")
     groups = linked_groups(members, lambda pairs: similar(stored(plausible(pairs, light), "plausible"), needed),
+                           light.select(F.col("doc_id").alias("id"), F.col("size").alias("mark")),
+                           lambda a, b: 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b),
                            light.select(F.col("doc_id").alias("id"), "spare"))
     kinds = kinds.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component_id"))
