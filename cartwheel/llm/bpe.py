@@ -32,7 +32,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pieces between single blanks and line feeds can be cut without the pattern above.
 NOT_PLAIN = re.compile(r"\s\s|\0")
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 150_000
 NEVER = 1 << 40
 
 
@@ -74,7 +74,7 @@ class PairCodec:
         for token, i in vocabulary.items():
             self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
-        self.may_follow = lru_cache(maxsize=500_000)(self._may_follow)
+        self.may_follow = lru_cache(maxsize=REMEMBERED_PIECES)(self._may_follow)
         self.lengths = [len(e) for e in entries]
         self.shorter = [self._shorter(i) for i in range(size)]
         self.known: dict[str, bytes] = {}
@@ -195,7 +195,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = codec(shared.value)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 1 << 20):
             ids = [pairs.encode(text) if text else b"" for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(pairs.decode, ids), pa.string())],
