@@ -140,7 +140,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed"),
         paragraph_digests(F.col("next_text")).alias("next")), "paragraphs")
-    pairs = prints.select("doc_id", F.explode(F.array(
+    # dealt by document once; every later sum is within a document and moves no rows
+    pairs = prints.repartition("doc_id").select("doc_id", F.explode(F.array(
         F.struct(F.lit("edited").alias("pair"), F.col("own").alias("a"), F.col("changed").alias("b")),
         F.struct(F.lit("next").alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")))).alias("p")).select("doc_id", "p.*")
     differing = compare(pairs, "doc_id").groupBy("doc_id").agg(
