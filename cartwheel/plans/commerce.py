@@ -74,7 +74,6 @@ def payment_reconciliation(silver: DataFrame, payments: DataFrame, refunds: Data
     money = paid_by_order.join(refunds_by_order, "order_id", "full_outer")
     orders = silver.select("order_id", "status", "total_amount", F.lit(True).alias("__known"))
     j = orders.join(money.filter(F.col("order_id").isNotNull()), "order_id", "full_outer")
-    j = j.filter(F.col("__known").isNotNull() | F.col("paid").isNotNull())
     paid = F.coalesce("paid", F.lit(0.0))
     refunded = F.coalesce("refunded", F.lit(0.0))
     balance = paid - refunded - F.col("total_amount")
@@ -416,7 +415,7 @@ j AS (SELECT coalesce(s.order_id, m.order_id) AS order_id, s.status, s.total_amo
              s.order_id IS NOT NULL AS known, m.paid, m.refunded
       FROM s FULL JOIN (SELECT * FROM m WHERE order_id IS NOT NULL) m ON s.order_id = m.order_id),
 k AS (SELECT order_id, status, total_amount, known, coalesce(paid, 0.0) AS paid,
-             coalesce(refunded, 0.0) AS refunded, paid IS NOT NULL AS charged FROM j)
+             coalesce(refunded, 0.0) AS refunded FROM j)
 SELECT order_id, status, total_amount, paid, refunded, paid - refunded - total_amount AS balance,
        CASE WHEN NOT known THEN 'unknown_order'
             WHEN paid = 0 THEN 'unpaid'
@@ -424,7 +423,7 @@ SELECT order_id, status, total_amount, paid, refunded, paid - refunded - total_a
             WHEN paid - refunded - total_amount < -0.005 THEN 'underpaid'
             WHEN paid - refunded - total_amount > 0.005 THEN 'overpaid'
             ELSE 'paid' END AS outcome
-FROM k WHERE known OR charged
+FROM k
 """
 
 DOUBLE_CHARGE_DETECTION_SQL = f"""

@@ -204,7 +204,7 @@ def implicit_top_k(tm: TrainedModel, k: int = DEFAULT_K) -> DataFrame:
 def latest_session_scores(web_events: DataFrame) -> DataFrame:
     """session(u, p): weighted views and cart adds of the user's latest session, scaled by the user's max."""
     ev = distinct_events(web_events).filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    latest = ev.groupBy("user_id").agg(F.max(F.struct("timestamp", "session_id")).alias("l")).select(
+    latest = ev.filter(F.col("session_id").isNotNull()).groupBy("user_id").agg(F.max(F.struct("timestamp", "session_id")).alias("l")).select(
         "user_id", F.col("l.session_id").alias("session_id"))
     weights = F.coalesce(*[F.when(F.col("event_type") == t, F.lit(w)) for t, w in SESSION_EVENT_WEIGHTS.items()])
     touched = (ev.join(latest, ["user_id", "session_id"]).filter(F.col("product_id").isNotNull())

@@ -53,10 +53,11 @@ def stream_table(spark: SparkSession, base: str, name: str, schema,
     source's counterpart of the Kafka source's ``minPartitions``), for
     CPU-heavy parsing of a few large files.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(base)
+    # a pattern, unlike a plain path, takes a single file as well as a folder of part files
+    df = reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")
     return df.repartition(min_partitions) if min_partitions else df
 
 

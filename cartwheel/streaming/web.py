@@ -66,7 +66,9 @@ def stock_outs(catalog: DataFrame, deductions: DataFrame) -> DataFrame:
     """
     cat = broadcast_if_small(catalog.select("product_id", "opening_stock"))
     d = deductions.filter(F.col("product_id").isNotNull()).join(cat, "product_id")
-    totals = d.groupBy("product_id", "opening_stock").agg(F.count(F.lit(1)).alias("units_deducted"))
+    counts = deduction_counts(d)
+    totals = catalog.select("product_id", "opening_stock").join(counts, "product_id", "left").withColumn(
+        "units_deducted", F.coalesce("units_deducted", F.lit(0)))
     timed = d.filter(F.col("timestamp").isNotNull())
     seq = with_sequence(timed, ["product_id"], ["timestamp", "event_id"], hour_bucket(F.timestamp_millis("timestamp")))
     reach = (seq.filter((F.col("opening_stock") > 0) & (F.col(SEQ) == F.col("opening_stock")))
@@ -265,7 +267,8 @@ STOCK_OUT_ALERTS_SQL = f"""
 WITH d AS (SELECT e.event_id, e.product_id, e."timestamp", p.opening_stock
            FROM ({DISTINCT_EVENTS_SQL}) e JOIN products p ON e.product_id = p.product_id
            WHERE e.event_type = 'add_to_cart'),
-t AS (SELECT product_id, opening_stock, count(*) AS n FROM d GROUP BY 1, 2),
+t AS (SELECT p.product_id, p.opening_stock, count(d.product_id) AS n
+      FROM products p LEFT JOIN d ON p.product_id = d.product_id GROUP BY 1, 2),
 r AS (SELECT product_id, "timestamp",
              row_number() OVER (PARTITION BY product_id ORDER BY "timestamp", event_id) AS rn
       FROM d WHERE "timestamp" IS NOT NULL)
