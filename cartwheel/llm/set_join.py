@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import documents, map_arrow, stored, text_slices
@@ -31,6 +31,8 @@ SIMILARITY = 80
 NAME_BITS = 44
 # One spare subset is indexed for so many elements.
 SPARE_SHARE = 25
+# Words of 64 parity bits that sum up a set while pairs are formed.
+PARITY_WORDS = 8
 # Documents compared with one copy of the document that they share a bucket with.
 PAIRS_PER_COPY = 256
 
@@ -83,6 +85,24 @@ def histogram(elements: np.ndarray) -> bytes:
     return np.minimum(np.bincount((elements >> U64(40)).astype(np.int64) & (parts - 1), minlength=parts), 255).astype(np.uint8).tobytes()
 
 
+def parities(elements: np.ndarray) -> np.ndarray:
+    """Whether each part of the hash space holds an odd number of elements, as 64-bit words.
+
+    Every element that only one of two sets holds turns one bit, so the bits in
+    which two sets differ never outnumber the elements in which they do.
+    """
+    parts = 64 * PARITY_WORDS
+    odd = np.bincount((elements >> U64(8)).astype(np.int64) % parts, minlength=parts) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def close_marks(a: Column, b: Column) -> Column:
+    """Holds for the sizes and parities of any two similar sets."""
+    apart = sum(F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_WORDS))
+    return ((100 * F.least(a["size"], b["size"]) >= SIMILARITY * F.greatest(a["size"], b["size"]))
+            & ((100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (a["size"] + b["size"])))
+
+
 def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
     """False only for sets that cannot be similar, judging by size and histogram."""
     low, high = sorted((size_a, size_b))
@@ -97,7 +117,7 @@ def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
 
 
 def profile(docs: DataFrame) -> DataFrame:
-    """Per document: size of its set, the set's digest, its histogram and its indexed subsets."""
+    """Per document: size of its set, the set's digest, histogram, parities and indexed subsets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 1 << 20):
             sets = shingle_sets(batch.column("text").to_pylist())
@@ -105,10 +125,11 @@ def profile(docs: DataFrame) -> DataFrame:
             digests = [[int(mix(s ^ U64(k)).sum(dtype=U64)).to_bytes(8, "big") for k in (0, 0xA5A5A5A5)] for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([a + b for a, b in digests], pa.binary()),
-                pa.array(map(histogram, sets), pa.binary()), pa.array([n for n, _ in indexed], pa.list_(pa.int64())), pa.array([k for _, k in indexed], pa.int32())],
-                ["doc_id", "size", "digest", "parts", "names", "spare"])
+                pa.array(map(histogram, sets), pa.binary()), pa.array([n for n, _ in indexed], pa.list_(pa.int64())), pa.array([k for _, k in indexed], pa.int32()),
+                pa.array(map(parities, sets), pa.list_(pa.int64()))],
+                ["doc_id", "size", "digest", "parts", "names", "spare", "parity"])
 
-    return map_arrow(docs, run, "doc_id long, size long, digest binary, parts binary, names array<long>, spare int")
+    return map_arrow(docs, run, "doc_id long, size long, digest binary, parts binary, names array<long>, spare int, parity array<long>")
 
 
 def plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -172,10 +193,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = stored(shared(names), "members")
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     needed = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    light = stored(profiles.select("doc_id", "size", "parts", "spare").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "parts")
+    light = stored(profiles.select("doc_id", "size", "parts", "spare", "parity").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "parts")
     groups = linked_groups(members, lambda pairs: similar(stored(plausible(pairs, light), "plausible"), needed),
-                           light.select(F.col("doc_id").alias("id"), F.col("size").alias("mark")),
-                           lambda a, b: 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b),
+                           light.select(F.col("doc_id").alias("id"), F.struct("size", "parity").alias("mark")), close_marks,
                            light.select(F.col("doc_id").alias("id"), "spare"))
     kinds = kinds.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component_id"))

@@ -83,6 +83,26 @@ def test_similar_documents(docs, none, texts):
     assert set_join.similar_groups(none).count() == 0
 
 
+def test_large_group_of_copies_edited_to_different_degrees(spark):
+    """Some copies link with many others, some with none although they share most of their text."""
+    rnd = random.Random(11)
+    base, texts = words(rnd, 150), []
+    for i in range(120):
+        copy = list(base)
+        for j in rnd.sample(range(len(base)), i % 12):
+            copy[j] = f"edit{i}x{j}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[j:j + 5]) for j in range(len(base) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for _ in range(6):
+        for a, b in itertools.combinations(range(len(sets)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group[a] = group[b] = min(group[a], group[b])
+    assert 1 < len(set(group)) < len(group)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in set_join.similar_groups(rows).collect()} == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("size", [4, 5, 7, 9, 12, 16, 20, 31, 40, 65, 130])
 def test_similar_sets_share_a_subset(size):
     """Every pair at the very limit of similarity meets in an indexed subset."""
