@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_SETTING = "spark.cartwheel.state.dir"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -70,6 +72,17 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cartwheel/{job}/{uuid.uuid4().hex}"
 
 
+def state_dir(spark: SparkSession, name: str) -> str:
+    """Where jobs keep the tables that their next run builds on.
+
+    With ``spark.cartwheel.state.dir`` set it is the same folder in every run,
+    so upserts, change-log snapshots and result logs carry on; otherwise each run starts
+    afresh in a folder of its own.
+    """
+    root = spark.conf.get(STATE_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else job_dir(spark, name)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application (as --py-files does)."""
     sc = spark.sparkContext

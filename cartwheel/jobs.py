@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.config import build_session, ensure_checkpoint_dir
+from cartwheel.config import STATE_SETTING, build_session, ensure_checkpoint_dir
 from cartwheel.plans import commerce, lakehouse, order_log, quality, recommend, warehouse, web
 from cartwheel.sources import avro
 from cartwheel.streaming import orders as order_streams
@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", default=None)
     run.add_argument("--checkpoint-dir", default=None)
+    run.add_argument("--state-dir", default=None, help="keep the job's tables here, so that its next run builds on them")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -61,6 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master, shuffle_partitions=None)
     if args.checkpoint_dir:
         ensure_checkpoint_dir(spark, args.checkpoint_dir)
+    if args.state_dir:
+        spark.conf.set(STATE_SETTING, args.state_dir)
     result = jobs[args.job](spark, args.data)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.config import job_dir
+from cartwheel.config import job_dir, state_dir
 from cartwheel.functions.columns import epoch_ms_to_ts, parse_decimal, trim_spaces
 from cartwheel.operators.dedup import latest_by_key
 from cartwheel.operators.merge import merge_update_columns, merge_upsert
@@ -92,8 +92,8 @@ def clean_bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: s
 def silver_from_raw(raw: DataFrame) -> DataFrame:
     """Silver rows computed straight from raw rows, for read-only analyses.
 
-    Equal to bronze-then-silver into empty tables: the greatest row of a
-    trimmed id is the greatest of the per-raw-id winners.
+    Equal to bronze-then-silver into empty tables, except where rows of one raw
+    id tie on updated_at: bronze compares their raw texts, this their cleaned values.
     """
     keyed, _ = silver_rows(raw.filter(F.col("order_id").isNotNull()))
     return keyed
@@ -138,8 +138,14 @@ class LakehousePaths:
 
     @property
     def rejects(self) -> str:
+        """Raw rows without a key."""
         return f"{self.root}/rejects/orders"
 
+    @property
+    def silver_rejects(self) -> str:
+        """Cleaned rows whose trimmed key is empty; their columns have other types than raw rows."""
+        return f"{self.root}/rejects/silver_orders"
+
     @property
     def features(self) -> str:
         return f"{self.root}/features/users"
@@ -149,7 +155,7 @@ def run_nightly(spark: SparkSession, landing_path: str, paths: LakehousePaths,
                 as_of: dt.datetime | None = None, landing_format: str = "parquet") -> DataFrame:
     """Bronze, then silver, then features; a failing step raises and skips the rest."""
     ingest_raw_to_bronze(spark, landing_path, paths.bronze, paths.rejects, landing_format)
-    clean_bronze_to_silver(spark, paths.bronze, paths.silver, paths.rejects)
+    clean_bronze_to_silver(spark, paths.bronze, paths.silver, paths.silver_rejects)
     return generate_user_features(spark, paths.silver, paths.features, as_of)
 
 
@@ -176,30 +182,30 @@ def merge_status_batch(spark: SparkSession, silver_path: str, batch: DataFrame)
 
 def bronze_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     """Upsert landed raw orders into bronze on order_id; keyless rows go to the reject table."""
-    root = job_dir(spark, "bronze_ingest")
+    root = state_dir(spark, "bronze_ingest")
     return ingest_raw_to_bronze(spark, table_path(base, "raw_orders"), f"{root}/bronze",
                                 f"{root}/rejects")
 
 
 def silver_orders_job(spark: SparkSession, base: str) -> DataFrame:
     """Bronze, then cleaned silver upserted on the trimmed order_id."""
-    paths = LakehousePaths(job_dir(spark, "silver_orders"))
+    paths = LakehousePaths(state_dir(spark, "silver_orders"))
     ingest_raw_to_bronze(spark, table_path(base, "raw_orders"), paths.bronze, paths.rejects)
-    return clean_bronze_to_silver(spark, paths.bronze, paths.silver, paths.rejects)
+    return clean_bronze_to_silver(spark, paths.bronze, paths.silver, paths.silver_rejects)
 
 
 def user_feature_build_job(spark: SparkSession, base: str) -> DataFrame:
     """Per-user purchase count, lifetime value and mean order value, rebuilt from silver."""
-    paths = LakehousePaths(job_dir(spark, "user_feature_build"))
+    paths = LakehousePaths(state_dir(spark, "user_feature_build"))
     ingest_raw_to_bronze(spark, table_path(base, "raw_orders"), paths.bronze, paths.rejects)
-    clean_bronze_to_silver(spark, paths.bronze, paths.silver, paths.rejects)
+    clean_bronze_to_silver(spark, paths.bronze, paths.silver, paths.silver_rejects)
     return generate_user_features(spark, paths.silver, paths.features)
 
 
 def lakehouse_nightly_job(spark: SparkSession, base: str) -> DataFrame:
     """Nightly run: raw orders into bronze, bronze into silver, silver into user features."""
     return run_nightly(spark, table_path(base, "raw_orders"),
-                       LakehousePaths(job_dir(spark, "lakehouse_nightly")))
+                       LakehousePaths(state_dir(spark, "lakehouse_nightly")))
 
 
 def load_warehouse_staging(spark: SparkSession, silver: DataFrame, table: str, location: str) -> DataFrame:

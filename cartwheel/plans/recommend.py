@@ -38,11 +38,18 @@ SESSION_EVENT_WEIGHTS = {"view_item": 1.0, "add_to_cart": 3.0}
 # ---------------------------------------------------------------- id index
 
 def build_index(ids: DataFrame, id_col: str, index_col: str) -> DataFrame:
-    """Dense 0-based integer index for the distinct values of ``id_col``."""
+    """Dense 0-based integer index for the distinct values of ``id_col``.
+
+    Stored and read back: the order of distinct values may change when they are
+    computed again, and training, saving and scoring must see the same numbers.
+    """
+    spark = ids.sparkSession
     distinct = ids.select(id_col).filter(F.col(id_col).isNotNull()).distinct()
     schema = T.StructType([distinct.schema[id_col], T.StructField(index_col, T.IntegerType(), False)])
     indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return distinct.sparkSession.createDataFrame(indexed, schema)
+    path = job_dir(spark, "id_index")
+    spark.createDataFrame(indexed, schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +19,19 @@ from cartwheel.sources import versioned
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    A table that exists but cannot be read raises: taking it for a missing one
+    would load everything again.
+    """
     if not versioned.path_exists(spark, path):
         return None
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without any data file
+            return None
+        raise
 
 
 def _stage(df: DataFrame, folder: str) -> DataFrame:

@@ -186,7 +186,7 @@ def stock_levels_job(spark, base):
         changed = batch.join(broadcast_if_small(catalog.select("product_id", "opening_stock")), "product_id", "left")
         (changed.select("product_id", "opening_stock", F.col("units_deducted").cast("bigint"),
                         (F.col("opening_stock").cast("bigint") - F.col("units_deducted")).alias("stock_level"))
-         .write.parquet(target))
+         .write.mode("append").parquet(target))  # rows left by a broken write are the same and count once
 
     run_available_batches(deduction_counts(stock_deductions(_events_stream(spark, base))), publish,
                           f"{root}/_checkpoints/c")
