@@ -264,3 +264,52 @@ def test_windows_over_several_batches_and_a_restart_equal_the_batch_rule(spark,
     closed_sessions = sw.sessions_batch(static).filter(F.col("closes_at") <= F.lit(wm)).select(*cols)
     assert closed_sessions.count() > 10
     _same(read_sink(spark, f"{tmp_dir}/sessions").select(*cols), closed_sessions)
+
+
+def _order(order_id, created, amount=10.0, user="u", **more):
+    return json.dumps({"order_id": order_id, "user_id": user, "status": "created", "total_amount": amount,
+                       "created_at": created, **more})
+
+
+def test_non_finite_tokens_count_only_outside_of_strings(spark):
+    # made-up messages for the test, some deliberately broken
+    values = ['{"order_id":"a","user_id":"u","total_amount":1500,"shipping_address":"Flat: NaN, \\"x\\": -Infinity}"}',
+              '{"order_id":"b","user_id":"u: NaN, v","total_amount":1500,"created_at": NaN}',
+              '{"order_id":"c","user_id":"u","total_amount":-Infinity}',
+              '{"order_id":"d","user_id":"u","total_amount":1500,"note":"' + "long, " * 20_000 + '","x":Infinity}',
+              '{"order_id":"e","user_id":"u","total_amount":1500,"x":NaNx}']
+    got = {r.order_id: r.user_id for r in so.fraud_alerts(messages(spark, values)).collect()}
+    assert got == {"a": "u", "b": "u: NaN, v", "d": "u"}
+
+
+def test_bad_values_and_late_orders_over_several_files_equal_the_batch_rules(spark, tmp_dir):
+    start, day = 1736150400000, 86_400_000
+    usual = [_order(f"o{i:02d}", start + i * 60_000, 900.0 if i == 25 else 100.0 + i % 3) for i in range(30)]
+    # made-up messages for the test: a text amount, times that no calendar or no 64 bits hold
+    bad = [_order("text", start, "N/A"), _order("far", 10**17, 5.0), _order("beyond", 10**25, 5.0)]
+    newer = [_order(f"n{i}", start + 9 * day + i, 50.0, "v") for i in range(3)]
+    held_back = usual.pop(20)   # days behind the newest order when it arrives
+    _land(spark, messages(spark, usual + newer + [held_back] + bad), f"{tmp_dir}/order_messages.parquet", 6)
+    landed = spark.read.parquet(f"{tmp_dir}/order_messages.parquet")
+    previous, so.FILES_PER_BATCH = so.FILES_PER_BATCH, 1
+    try:
+        scored = so.fraud_zscore_stream_job(spark, tmp_dir).collect()
+        velocity = so.fraud_velocity_job(spark, tmp_dir).collect()
+    finally:
+        so.FILES_PER_BATCH = previous
+    want = so.zscore_alerts_batch(so.created_orders(landed, require_amount=True)).collect()
+    assert sorted((r.order_id, round(r.z_score, 9)) for r in scored) == sorted((r.order_id, round(r.z_score, 9)) for r in want)
+    assert [r.order_id for r in want] == ["o25"]
+    assert {r.user_id for r in velocity} == {"u", "v"}
+
+
+def test_a_copy_weeks_later_alerts_once_and_an_old_message_still_alerts(spark, tmp_dir):
+    def at(offset, days):
+        value = json.dumps({"order_id": f"o{offset}", "user_id": "u", "total_amount": 2000})
+        return offset, 0, "k", value, T0 + dt.timedelta(days=days)
+
+    for rows in ([at(1, 0)], [at(2, 40)], [at(1, 0), at(3, 1)]):
+        spark.createDataFrame(rows, schemas.ORDER_MESSAGE).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/landing")
+    stream = spark.readStream.schema(schemas.ORDER_MESSAGE).option("maxFilesPerTrigger", "1").parquet(f"{tmp_dir}/landing")
+    run_available(so.fraud_alerts(stream), f"{tmp_dir}/alerts", f"{tmp_dir}/ck")
+    assert sorted(r.msg_offset for r in read_sink(spark, f"{tmp_dir}/alerts").collect()) == [1, 2, 3]
