@@ -78,6 +78,7 @@ class PairCodec:
         self.lengths = [len(e) for e in entries]
         self.shorter = [self._shorter(i) for i in range(size)]
         self.known: dict[str, bytes] = {}
+        self.fading: dict[str, bytes] = {}
         self.special_cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def _may_follow(self, left: int, right: int) -> bool:
@@ -137,10 +138,13 @@ class PairCodec:
         return out
 
     def _packed(self, piece: str) -> bytes:
-        ids = [i for part in PIECES.findall(piece) for i in self.encode_piece(part.encode())]
-        packed = array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
+        packed = self.fading.get(piece)
+        if packed is None:
+            ids = [i for part in PIECES.findall(piece) for i in self.encode_piece(part.encode())]
+            packed = array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
         if len(piece) < 64:
             if len(self.known) >= REMEMBERED_PIECES:
+                self.fading = dict(self.known)  # pieces met again before the next time return from here
                 self.known.clear()
             self.known[piece] = packed
         return packed
