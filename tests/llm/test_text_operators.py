@@ -196,10 +196,35 @@ def test_repeated_lines_keep_their_first_occurrence(spark, none):
     near = line.replace(line.split()[7], "other", 1)
     docs = spark.createDataFrame([(1, f"short\n{line}"), (2, f"{line.upper()}!\nshort\nstays"), (3, None), (4, ""), (5, near)], "doc_id long, text string")
     kept = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
-    assert kept[1] == f"short\n{line}" and kept[2] == "short\nstays" and kept[3] is None and kept[4] == ""
+    assert kept[1] == f"short\n{line}" and kept[2] == "short\nstays" and kept[3] is None and kept[4] == "" and kept[5] == ""
     assert fuzzy_lines.drop_repeated_lines(none).count() == 0
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j - 1] + (x != y), before[j] + 1, row[-1] + 1))
+    return row[-1]
+
+
+@pytest.mark.parametrize("size", [6, 12, 30, 70])
+def test_lines_with_changed_words_are_found_at_every_length(spark, size):
+    """Made-up lines, each with a copy in which up to a sixth of the words differ."""
+    rnd, rows = random.Random(size), []
+    for i in range(60):
+        base = words(rnd, size)
+        copy = list(base)
+        for j in rnd.sample(range(size), rnd.randint(1, size // 6)):
+            copy[j] = words(rnd, 1)[0]
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(copy))]
+    similar = {i for (_, a), (i, b) in zip(rows[::2], rows[1::2]) if 5 * edit_distance(a, b) <= max(len(a), len(b))}
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("lines_removed > 0")
+    gone = {r.doc_id for r in found.collect()}
+    assert len(similar) > 40 and gone <= similar and len(gone) >= 0.95 * len(similar)
+
+
 def test_mix_meets_its_targets(docs, none):
     rows = mixing.mix_sources(docs).collect()
     assert {r.doc_id: r.taken for r in rows} == {r.doc_id: r.taken for r in mixing.mix_sources(docs).collect()}
