@@ -196,10 +196,17 @@ def test_repeated_lines_keep_their_first_occurrence(spark, none):
     near = line.replace(line.split()[7], "other", 1)
     docs = spark.createDataFrame([(1, f"short\n{line}"), (2, f"{line.upper()}!\nshort\nstays"), (3, None), (4, ""), (5, near)], "doc_id long, text string")
     kept = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
-    assert kept[1] == f"short\n{line}" and kept[2] == "short\nstays" and kept[3] is None and kept[4] == "" and kept[5] == ""
+    assert kept[1] == f"short\n{line}" and kept[2] == "stays" and kept[3] is None and kept[4] == "" and kept[5] == ""
     assert fuzzy_lines.drop_repeated_lines(none).count() == 0
 
 
+def test_exact_copies_of_short_lines_and_of_text_without_blanks_go(spark):
+    han = "数据处理需要仔细检查每一行的内容以免重复出现在结果里"
+    rows = [(1, f"Table 3\n\n}}\n{han}"), (2, f"Table 4\n\n }}\n{han}"), (3, f"table 3\nTable 3\n{han[:12]}新{han[13:]}\nlast"), (4, "Table 3")]
+    kept = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: rows[0][1], 2: "Table 4\n", 3: "table 3\nlast", 4: ""}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
