@@ -60,17 +60,17 @@ def write(df: DataFrame, root: str, number: int | None = None, kind: str = "load
     return number
 
 
-def read(spark: SparkSession, root: str, schema: StructType | str, part: str | None = None, up_to: int | None = None,
+def read(spark: SparkSession, root: str, schema: StructType | str, parts: Sequence[str] = (), up_to: int | None = None,
          number_as: str | None = None) -> DataFrame:
     """All rows of the table, none if nothing was loaded yet.
 
-    ``part`` picks one ``column=value`` folder of loads written with
+    ``parts`` picks ``column=value`` folders of loads written with
     ``partition_by``; ``number_as`` names a column for each row's load.
     """
     folders = list(finished(spark, root, up_to).values())
-    if part is not None:
-        present = {path.rsplit("/", 1)[0] for path in _matching(spark, f"{root}/*-*-*/{part}")}
-        folders = [f"{folder}/{part}" for folder in folders if folder in present]
+    if parts:
+        present = {path for part in parts for path in _matching(spark, f"{root}/*-*-*/{part}")}
+        folders = [f"{folder}/{part}" for folder in folders for part in parts if f"{folder}/{part}" in present]
     rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
     if number_as is None:
         return rows

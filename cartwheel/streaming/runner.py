@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -83,12 +82,13 @@ def read_sink(spark: SparkSession, sink_path: str, schema=None, fmt: str = "parq
     return reader.load(sink_path)
 
 
-def final_watermark(df: DataFrame, event_time: str, delay_seconds: int):
-    """The watermark a stream reaches after all of ``df``: newest event time minus the delay."""
-    newest = df.agg(F.max(event_time)).first()[0]
-    if newest is None:
-        return None
-    return newest - dt.timedelta(seconds=delay_seconds)
+def final_watermark(df: DataFrame, event_time: str, delay_seconds: int) -> Column | None:
+    """The watermark a stream reaches after all of ``df``: newest event time minus the delay.
+
+    It is worked out in epoch time, so no time zone has a part in it.
+    """
+    newest = df.agg(F.unix_micros(F.max(event_time))).first()[0]
+    return None if newest is None else F.timestamp_micros(F.lit(newest - delay_seconds * 1_000_000))
 
 
 def print_available(df: DataFrame, checkpoint: str, rows: int = 20) -> None:

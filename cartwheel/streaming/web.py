@@ -2,42 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import schemas
-from cartwheel.config import job_dir
-from cartwheel.operators.dedup import latest_by_key
+from cartwheel.config import state_dir
 from cartwheel.operators.sequence import BUCKET, SEQ, hour_bucket, neighbour_values, with_sequence
 from cartwheel.operators.sizing import broadcast_if_small
-from cartwheel.sources import versioned
+from cartwheel.plans.web import web_event_check_cause
+from cartwheel.sources import loads
 from cartwheel.sources.tables import load, stream_table
-from cartwheel.streaming.runner import (dedupe, final_watermark, read_sink, run_available,
-                                        run_available_batches)
-
-# Copies of one event are identical, arrival time included, so the pair is a
-# dedup key whose state the arrival-time watermark can drop.
-_COPY_KEY = ["event_id", "received_at"]
-
+from cartwheel.streaming.intake import as_table, take_in, taken_in
+from cartwheel.streaming.runner import dedupe, read_sink, run_available
 
 def stock_deductions(events: DataFrame) -> DataFrame:
     """One unit per distinct add_to_cart event; other types deduct nothing."""
-    ev = dedupe(events.filter(F.col("event_type") == "add_to_cart"), _COPY_KEY, "received_at", "1 day")
+    ev = events.filter(F.col("event_type") == "add_to_cart").dropDuplicates(["event_id"])
     return ev.select("event_id", "product_id", F.lit(1).cast("int").alias("quantity_deducted"), "timestamp")
 
 
 def session_activity(events: DataFrame) -> DataFrame:
     """Per distinct event: its session, device and an always-true active flag."""
-    ev = dedupe(events, _COPY_KEY, "received_at", "1 day")
+    ev = events.dropDuplicates(["event_id"])
     return ev.select("event_id", "session_id", F.col("device_type").alias("device"), F.lit(True).alias("active"))
 
 
-def dedup_events(events: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """Each event id passed on once; ids are remembered for ``horizon`` of arrival time."""
-    return dedupe(events, ["event_id"], "received_at", horizon)
-
-
 def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.to_date(F.timestamp_millis("timestamp")))
 
@@ -80,14 +72,18 @@ def stock_outs(catalog: DataFrame, deductions: DataFrame) -> DataFrame:
 
 
 def device_activity(events: DataFrame, size: str = "1 hour", lateness: str = "3 days") -> DataFrame:
-    """Per (hourly window of event time, device): events and distinct active sessions.
+    """Per (hourly window of event time, device): events and distinct active sessions."""
+    ev = events.filter(F.col("timestamp").isNotNull()).withColumn("event_time", F.timestamp_millis("timestamp"))
+    return window_activity(dedupe(ev, ["event_id"], "event_time", lateness), size)
+
+
+def window_activity(events: DataFrame, size: str = "1 hour") -> DataFrame:
+    """The same for events that are there once each, with their ``event_time``.
 
     Two chained aggregations, (window, device, session) then (window, device),
     stand in for a distinct count, which streams do not support.
     """
-    ev = events.filter(F.col("timestamp").isNotNull()).withColumn("event_time", F.timestamp_millis("timestamp"))
-    ev = dedupe(ev, ["event_id"], "event_time", lateness)
-    per_session = ev.groupBy(F.window("event_time", size).alias("window"), "device_type", "session_id").agg(
+    per_session = events.groupBy(F.window("event_time", size).alias("window"), "device_type", "session_id").agg(
         F.count(F.lit(1)).alias("n"))
     agg = per_session.groupBy("window", "device_type").agg(
         F.sum("n").cast("bigint").alias("events"), F.count("session_id").alias("active_sessions"))
@@ -114,9 +110,13 @@ def sessions_batch(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     (session, device, hour) with one copied row and per-hour offsets, so a
     crawler's session of millions of events is not a single task.
     """
+    return distinct_sessions(events.dropDuplicates(["event_id"]), gap_seconds)
+
+
+def distinct_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """The same for events that are there once each."""
     keys = ["session_id", "device_type"]
-    ev = (events.dropDuplicates(["event_id"])
-          .filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull()))
+    ev = events.filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull())
     bucket = hour_bucket(F.timestamp_millis("timestamp"))
     ev = neighbour_values(ev, keys, ["timestamp", "event_id"], bucket, ["timestamp"], -1)
     ev = ev.withColumn("__new", F.coalesce(F.col("timestamp") - F.col("prev_timestamp") > gap_seconds * 1000,
@@ -135,64 +135,162 @@ def sessions_batch(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                       (F.col("session_end") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("closes_at"))
 
 
+# ---------------------------------------------------------------- windows that close
+
+CLOSING = "event_id string, session_id string, device_type string, timestamp bigint, received_at timestamp"
+WINDOWS = "window_start timestamp, window_end timestamp, device_type string, events bigint, active_sessions bigint"
+SESSIONS = ("session_id string, device_type string, session_start timestamp, session_end timestamp, event_count bigint, "
+            "closes_at timestamp")
+LATENESS_MS, HOUR_MS, GAP_MS = 3 * 86_400_000, 3_600_000, 1_800_000
+BEFORE_ALL = -2**60   # a time before all events
+
+
+def closed_up_to(events: DataFrame, number: int | None = None) -> tuple[int, int]:
+    """Epoch ms up to which windows were closed before load ``number`` of ``events``, and are closed by all of them."""
+    before = F.max(F.when(F.col("load") < F.lit(number), F.col("timestamp")))
+    return tuple(BEFORE_ALL if newest is None else newest - LATENESS_MS for newest in events.agg(before, F.max("timestamp")).first())
+
+
+def activity_to_emit(events: DataFrame, number: int) -> DataFrame:
+    """The hours to emit after load ``number``: those that closed by it, and closed ones that it added to."""
+    earlier, closed = (time // HOUR_MS * HOUR_MS for time in closed_up_to(events, number))   # starts of the first open hour
+    time = F.col("timestamp")
+    old = events.filter(time < earlier).withColumn("hour", F.floor(time / HOUR_MS))
+    again = old.join(old.filter(F.col("load") == number).select("hour").distinct(), "hour", "left_semi").drop("hour")
+    due = events.filter((time >= earlier) & (time < closed)).unionByName(again)
+    return window_activity(due.withColumn("event_time", F.timestamp_millis("timestamp")))
+
+
+def sessions_to_emit(events: DataFrame, number: int) -> DataFrame:
+    """Closed sessions of every session id of which one closed by load ``number`` or was added to by it.
+
+    An id without closed sessions has a row without times, which takes back what was emitted of it.
+    """
+    before, now = closed_up_to(events, number)
+    keys, time = ["session_id", "device_type"], F.col("timestamp")
+    closing = (time > before - GAP_MS) & (time <= now - GAP_MS)
+    due = events.filter(closing | ((F.col("load") == number) & (time <= before))).select(*keys).distinct()
+    ends = F.unix_millis("closes_at")
+    return due.join(distinct_sessions(events.join(due, keys, "left_semi")).filter(ends <= now), keys, "left")
+
+
+def newest_emitted(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of each key's newest load, which replace what earlier loads emitted of it."""
+    newest = rows.groupBy(*keys).agg(F.max("load").alias("load"))
+    return rows.join(newest, [*keys, "load"]).select([column for column in rows.columns if column != "load"])
+
+
+def run_windows(spark: SparkSession, events: DataFrame, root: str, emit: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Store the events of a stream and, load by load, the windows that ``emit`` finds due; returns the stored events.
+
+    A window is emitted once events may no longer arrive for it. When files are
+    read out of order, windows that a load adds to are worked out again, and no
+    others.
+    """
+    def stored(number: int | None = None) -> DataFrame:
+        return loads.read(spark, f"{root}/rows", CLOSING, up_to=number, number_as="load")
+
+    take_in(events.filter(F.col("timestamp").isNotNull()), root, ["event_id"], "received_at",
+            lambda rows: rows.select("event_id", "session_id", "device_type", "timestamp", "received_at"),
+            then=lambda number: loads.write(emit(stored(number), number), f"{root}/windows", number))
+    return stored()
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 1024
+
+
 def _events_stream(spark: SparkSession, base: str) -> DataFrame:
-    return stream_table(spark, base, "web_events", schemas.WEB_EVENT, max_files_per_trigger=1)
+    return stream_table(spark, base, "web_events", schemas.WEB_EVENT, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stock_deduction_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream a one-unit stock deduction for every distinct add-to-cart event."""
-    root = job_dir(spark, "stock_deduction_stream")
-    run_available(stock_deductions(_events_stream(spark, base)), f"{root}/deductions", f"{root}/_checkpoints/d")
-    return read_sink(spark, f"{root}/deductions")
+    root = state_dir(spark, "stock_deduction_stream")
+    take_deductions(_events_stream(spark, base), root)
+    return taken_in(spark, root, DEDUCTION).drop("received_at")
+
+
+DEDUCTION = "event_id string, product_id string, quantity_deducted int, timestamp bigint, received_at timestamp"
+
+
+def take_deductions(events: DataFrame, root: str, then: Callable[[int], None] | None = None) -> None:
+    take_in(events.filter(F.col("event_type") == "add_to_cart"), root, ["event_id"], "received_at",
+            lambda rows: rows.select("event_id", "product_id", F.lit(1).alias("quantity_deducted"), "timestamp", "received_at"), then=then)
+
+
+ACTIVITY = "event_id string, session_id string, device string, active boolean, received_at timestamp"
+
+
+def take_activity(events: DataFrame, root: str, table: str) -> DataFrame:
+    """Append each distinct event's session, device and active flag to the named staging table."""
+    take_in(events, root, ["event_id"], "received_at", lambda rows: rows.select(
+        "event_id", "session_id", F.col("device_type").alias("device"), F.lit(True).alias("active"), "received_at"))
+    return as_table(events.sparkSession, table, root, ACTIVITY)
 
 
 def session_activity_stream_job(spark, base):
     """Stream each distinct event's session, device and active flag to a staging table."""
-    root = job_dir(spark, "session_activity_stream")
-    run_available(session_activity(_events_stream(spark, base)), f"{root}/staging_session_activity",
-                  f"{root}/_checkpoints/a")
-    return read_sink(spark, f"{root}/staging_session_activity")
+    root = state_dir(spark, "session_activity_stream")
+    return take_activity(_events_stream(spark, base), root, "staging_session_activity").select("event_id", "session_id", "device", "active")
 
 
 def web_event_dedup_stream_job(spark, base):
     """Stream each web event once, however often it was redelivered."""
-    root = job_dir(spark, "web_event_dedup_stream")
-    run_available(dedup_events(_events_stream(spark, base)), f"{root}/events", f"{root}/_checkpoints/e")
-    return read_sink(spark, f"{root}/events", schemas.WEB_EVENT)
+    root = state_dir(spark, "web_event_dedup_stream")
+    take_in(_events_stream(spark, base), root, ["event_id"], "received_at")
+    return taken_in(spark, root, schemas.WEB_EVENT)
+
+
+ROUTED_EVENT = T.StructType([*schemas.WEB_EVENT.fields, T.StructField("cause", T.StringType()), T.StructField("routed_at", T.TimestampType())])
+
+
+def route_events(events: DataFrame) -> DataFrame:
+    """Adds the first failing schema check, the routing time, and the sink: valid or dead_letters."""
+    cause = web_event_check_cause()
+    return events.select("*", cause.alias("cause"), F.current_timestamp().alias("routed_at"),
+                         F.when(cause.isNull(), "valid").otherwise("dead_letters").alias("route"))
+
+
+def web_event_dead_letters_job(spark, base):
+    """Stream web events on to the valid ones or, with the first failing check, to the dead letters."""
+    root = state_dir(spark, "web_event_dead_letters")
+    take_in(_events_stream(spark, base), root, ["event_id"], "received_at", route_events, ["valid", "dead_letters"])
+    dead = taken_in(spark, root, ROUTED_EVENT, "dead_letters")
+    return dead.select("event_id", "session_id", "event_type", "timestamp", "device_type", "cause")
 
 
 def web_event_archive_job(spark, base):
     """Stream web events into Parquet folders partitioned by event date."""
-    root = job_dir(spark, "web_event_archive")
+    root = state_dir(spark, "web_event_archive")
     run_available(with_event_date(_events_stream(spark, base)), f"{root}/archive", f"{root}/_checkpoints/a",
                   partition_by=["event_date"])
     schema = T.StructType(schemas.WEB_EVENT.fields + [T.StructField("event_date", T.DateType())])
     return read_sink(spark, f"{root}/archive", schema)
 
 
+LEVEL = "product_id string, opening_stock int, units_deducted bigint, stock_level bigint"
+
+
 def stock_levels_job(spark, base):
-    """Per-product deduction counts streamed in update mode; each micro-batch publishes the new
-    levels of the products it changed, joined to the static catalog."""
-    root = job_dir(spark, "stock_levels")
-    levels_path = f"{root}/stock_level_updates"
-    catalog = load(spark, base, "products")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{levels_path}/batch_id={batch_id}"
-        if versioned.path_exists(spark, f"{target}/_SUCCESS"):
-            return  # a replayed batch whose output was already committed
-        changed = batch.join(broadcast_if_small(catalog.select("product_id", "opening_stock")), "product_id", "left")
-        (changed.select("product_id", "opening_stock", F.col("units_deducted").cast("bigint"),
-                        (F.col("opening_stock").cast("bigint") - F.col("units_deducted")).alias("stock_level"))
-         .write.mode("append").parquet(target))  # rows left by a broken write are the same and count once
-
-    run_available_batches(deduction_counts(stock_deductions(_events_stream(spark, base))), publish,
-                          f"{root}/_checkpoints/c")
-    updates = spark.read.parquet(levels_path)
-    latest = latest_by_key(updates, ["product_id"], ["batch_id"]).select("product_id", "units_deducted")
-    return stock_levels(catalog, latest)
+    """Stream deductions; each micro-batch stores the new levels of the products it changed, joined to the static catalog."""
+    root = state_dir(spark, "stock_levels")
+    catalog = load(spark, base, "products").select("product_id", "opening_stock")
+    levels = spark.createDataFrame([], LEVEL).schema
+
+    def publish(number: int) -> None:
+        counts = deduction_counts(loads.read(spark, f"{root}/rows", DEDUCTION, up_to=number, number_as="load").filter(F.col("load") == number))
+        before = loads.current(spark, f"{root}/levels", levels, ["product_id"], up_to=number - 1).select(
+            "product_id", F.col("units_deducted").alias("before"))
+        units = F.col("units_deducted") + F.coalesce("before", F.lit(0))
+        changed = counts.join(before, "product_id", "left").select("product_id", units.alias("units_deducted")).join(catalog, "product_id", "left")
+        loads.write(changed.select("product_id", "opening_stock", "units_deducted", (F.col("opening_stock") - F.col("units_deducted")).alias("stock_level")),
+                    f"{root}/levels", number)
+
+    take_deductions(_events_stream(spark, base), root, publish)
+    return stock_levels(catalog, loads.current(spark, f"{root}/levels", levels, ["product_id"]).select("product_id", "units_deducted"))
 
 
 def stock_out_alerts_job(spark, base):
@@ -201,36 +299,25 @@ def stock_out_alerts_job(spark, base):
 
 
 def device_activity_job(spark, base):
-    """Closed windows come from the stream; windows still open at end of input are flushed from a batch pass."""
-    root = job_dir(spark, "device_activity")
-    run_available(device_activity(_events_stream(spark, base)), f"{root}/windows", f"{root}/_checkpoints/w")
-    emitted = read_sink(spark, f"{root}/windows")
-    events = load(spark, base, "web_events").filter(F.col("timestamp").isNotNull())
-    wm = final_watermark(events.withColumn("t", F.timestamp_millis("timestamp")), "t", 3 * 86_400)
-    if wm is None:
-        return emitted
-    # windows ending after the watermark only hold events from the last window length before it
-    recent = events.filter(F.timestamp_millis("timestamp") > F.lit(wm) - F.expr("INTERVAL 1 HOUR"))
-    tail = device_activity(recent).filter(F.col("window_end") > F.lit(wm))
-    return emitted.filter(F.col("window_end") <= F.lit(wm)).unionByName(tail)
+    """Closed hours come from the stream; hours still open at the end of the input are added from the stored events."""
+    root = state_dir(spark, "device_activity")
+    events = run_windows(spark, _events_stream(spark, base), root, activity_to_emit)
+    emitted = newest_emitted(loads.read(spark, f"{root}/windows", WINDOWS, number_as="load"), ["window_start", "device_type"])
+    _, now = closed_up_to(events)
+    still_open = events.filter(F.col("timestamp") >= now // HOUR_MS * HOUR_MS).withColumn("event_time", F.timestamp_millis("timestamp"))
+    return emitted.unionByName(window_activity(still_open))
 
 
 def session_stats_job(spark, base):
-    """Closed sessions come from the stream; sessions still open at end of input are flushed from a batch pass."""
-    root = job_dir(spark, "session_stats")
-    run_available(session_stats(_events_stream(spark, base)), f"{root}/sessions", f"{root}/_checkpoints/s")
-    emitted = read_sink(spark, f"{root}/sessions")
-    events = load(spark, base, "web_events").filter(F.col("timestamp").isNotNull())
-    wm = final_watermark(events.withColumn("t", F.timestamp_millis("timestamp")), "t", 3 * 86_400)
-    cols = ["session_id", "device_type", "session_start", "session_end", "event_count"]
-    if wm is None:
-        return emitted.select(*cols)
-    # sessions still open end within one gap of the watermark; recompute only their keys
+    """Closed sessions come from the stream; sessions still open at the end of the input are added from the stored events."""
+    root = state_dir(spark, "session_stats")
+    events = run_windows(spark, _events_stream(spark, base).filter(F.col("session_id").isNotNull()), root, sessions_to_emit)
     keys = ["session_id", "device_type"]
-    open_keys = (events.filter(F.timestamp_millis("timestamp") > F.lit(wm) - F.expr("INTERVAL 30 MINUTES"))
-                 .select(*keys).distinct())
-    tail = sessions_batch(events.join(open_keys, keys, "left_semi")).filter(F.col("closes_at") > F.lit(wm))
-    return emitted.filter(F.col("closes_at") <= F.lit(wm)).select(*cols).unionByName(tail.select(*cols))
+    emitted = newest_emitted(loads.read(spark, f"{root}/windows", SESSIONS, number_as="load"), keys).filter("session_start is not null")
+    _, now = closed_up_to(events)
+    open_keys = events.filter(F.col("timestamp") > now - GAP_MS).select(*keys).distinct()
+    still_open = distinct_sessions(events.join(open_keys, keys, "left_semi")).filter(F.unix_millis("closes_at") > now)
+    return emitted.unionByName(still_open).drop("closes_at")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

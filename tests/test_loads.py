@@ -40,9 +40,10 @@ def test_a_repeated_load_replaces_its_first_attempt(spark, tmp_dir):
 def test_parts_of_loads(spark, tmp_dir):
     loads.write(table(spark, ("a", 1), ("b", 2)), f"{tmp_dir}/t", partition_by=["id"])
     loads.write(table(spark, ("a", 3)), f"{tmp_dir}/t", partition_by=["id"])
-    assert contents(loads.read(spark, f"{tmp_dir}/t", "value int", part="id=b")) == [(2,)]
-    assert contents(loads.read(spark, f"{tmp_dir}/t", "value int", part="id=a")) == [(1,), (3,)]
-    assert loads.read(spark, f"{tmp_dir}/t", "value int", part="id=c").count() == 0
+    assert contents(loads.read(spark, f"{tmp_dir}/t", "value int", parts=["id=b"])) == [(2,)]
+    assert contents(loads.read(spark, f"{tmp_dir}/t", "value int", parts=["id=a"])) == [(1,), (3,)]
+    assert contents(loads.read(spark, f"{tmp_dir}/t", "value int", parts=["id=a", "id=b"])) == [(1,), (2,), (3,)]
+    assert loads.read(spark, f"{tmp_dir}/t", "value int", parts=["id=c"]).count() == 0
 
 
 def test_upserts_keep_the_newest_row_and_write_only_their_batch(spark, tmp_dir, monkeypatch):
