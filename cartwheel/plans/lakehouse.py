@@ -19,8 +19,8 @@ from cartwheel import schemas
 from cartwheel.config import job_dir, state_dir
 from cartwheel.functions.columns import epoch_ms_to_ts, parse_decimal, trim_spaces
 from cartwheel.operators.dedup import latest_by_key
-from cartwheel.operators.merge import merge_update_columns, merge_upsert
-from cartwheel.sources import versioned
+from cartwheel.operators.merge import merge_update_columns
+from cartwheel.sources import loads, versioned
 from cartwheel.sources.tables import load, load_with_schema, table_path
 
 SILVER_COLUMNS = ["order_id", "user_id", "total_amount", "status", "payment_method",
@@ -40,16 +40,19 @@ def ingest_raw_to_bronze(spark: SparkSession, landing_path: str, bronze_path: st
                          reject_path: str, landing_format: str = "parquet") -> DataFrame:
     """Upsert landing files into bronze; keyless rows go to the reject table.
 
-    Returns bronze after the run. A rerun on the same files leaves it unchanged,
+    Only the files' own rows are written. Returns bronze after the run. A rerun on the same files leaves it unchanged,
     since every key is replaced by the identical row.
     """
     raw = load_with_schema(spark, landing_path, schemas.RAW_ORDER, landing_format)
     keyed, rejects = bronze_rows(raw)
     versioned.append_rows(rejects.withColumn("rejected_at", F.current_timestamp())
                           .withColumn("reject_reason", F.lit("null order_id")), reject_path)
-    target = versioned.read_current(spark, bronze_path)
-    merged = merge_upsert(target, keyed, ["order_id"])
-    return spark.read.parquet(versioned.write_next(merged, bronze_path))
+    loads.upsert(keyed, bronze_path, ["order_id"])
+    return current_bronze(spark, bronze_path)
+
+
+def current_bronze(spark: SparkSession, path: str, up_to: int | None = None) -> DataFrame:
+    return loads.current(spark, path, schemas.RAW_ORDER, ["order_id"], up_to)
 
 
 # ---------------------------------------------------------------- silver
@@ -75,18 +78,35 @@ def silver_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed, rejects
 
 
+SILVER = "order_id string, user_id string, total_amount double, status string, payment_method string, shipping_address string, " \
+         "created_at timestamp, updated_at timestamp, source_file string, landed_at timestamp"
+
+
+def current_silver(spark: SparkSession, path: str, up_to: int | None = None) -> DataFrame:
+    return loads.current(spark, path, SILVER, ["order_id"], up_to)
+
+
 def clean_bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str,
                            reject_path: str) -> DataFrame:
-    """Clean the current bronze into silver and upsert it on order_id; returns silver."""
-    bronze = versioned.read_current(spark, bronze_path)
-    if bronze is None:
+    """Clean what is new in bronze into silver and upsert it on order_id; returns silver.
+
+    New are the orders of bronze loads that silver has not taken in yet, with all
+    of their stored rows, since ids that differ by blanks share one silver row.
+    """
+    stored = loads.finished(spark, bronze_path)
+    if not stored:
         raise FileNotFoundError(f"no bronze table at {bronze_path}")
-    keyed, rejects = silver_rows(bronze)
-    versioned.append_rows(rejects.withColumn("rejected_at", F.current_timestamp())
-                          .withColumn("reject_reason", F.lit("empty order_id")), reject_path)
-    target = versioned.read_current(spark, silver_path)
-    merged = merge_upsert(target, keyed, ["order_id"])
-    return spark.read.parquet(versioned.write_next(merged, silver_path))
+    taken = max(loads.finished(spark, f"{silver_path}/_taken"), default=-1)
+    if taken < max(stored):
+        order = trim_spaces("order_id").alias("trimmed")
+        new = loads.read(spark, bronze_path, schemas.RAW_ORDER, since=taken + 1).select(order).distinct()
+        bronze = current_bronze(spark, bronze_path).withColumn("trimmed", order).join(new, "trimmed", "left_semi").drop("trimmed")
+        keyed, rejects = silver_rows(bronze)
+        versioned.append_rows(rejects.withColumn("rejected_at", F.current_timestamp())
+                              .withColumn("reject_reason", F.lit("empty order_id")), reject_path)
+        loads.upsert(keyed, silver_path, ["order_id"])
+        loads.write(spark.range(1), f"{silver_path}/_taken", max(stored))
+    return current_silver(spark, silver_path)
 
 
 def silver_from_raw(raw: DataFrame) -> DataFrame:
@@ -118,10 +138,9 @@ def generate_user_features(spark: SparkSession, silver_path: str, features_path:
     users gone from silver are gone from it. Older versions are not deleted.
     """
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    silver = versioned.read_current(spark, silver_path)
-    if silver is None:
+    if not loads.finished(spark, silver_path):
         raise FileNotFoundError(f"no silver table at {silver_path}")
-    return spark.read.parquet(versioned.write_next(user_features(silver, as_of), features_path))
+    return spark.read.parquet(versioned.write_next(user_features(current_silver(spark, silver_path), as_of), features_path))
 
 
 @dataclass
@@ -162,20 +181,19 @@ def run_nightly(spark: SparkSession, landing_path: str, paths: LakehousePaths,
 # ---------------------------------------------------------------- later batches
 
 def upsert_silver_batch(spark: SparkSession, silver_path: str, batch: DataFrame) -> DataFrame:
-    """Upsert a cleaned, reduced batch into silver as a new version; returns the result."""
-    merged = merge_upsert(versioned.read_current(spark, silver_path), batch, ["order_id"])
-    return spark.read.parquet(versioned.write_next(merged, silver_path))
+    """Upsert a cleaned, reduced batch into silver, writing that batch only; returns the result."""
+    loads.upsert(batch, silver_path, ["order_id"])
+    return current_silver(spark, silver_path)
 
 
 def merge_status_batch(spark: SparkSession, silver_path: str, batch: DataFrame) -> DataFrame:
-    """Matched orders take only status and updated_at from the batch; new orders go in whole."""
-    target = versioned.read_current(spark, silver_path)
-    if target is None:
-        merged = batch
-    else:
-        merged = merge_update_columns(target, batch, ["order_id"],
-                                      {"status": "s.status", "updated_at": "s.updated_at"})
-    return spark.read.parquet(versioned.write_next(merged, silver_path))
+    """Matched orders take only status and updated_at from the batch; new orders go in whole.
+
+    Only the matched orders are completed from silver and written.
+    """
+    matched = current_silver(spark, silver_path).join(batch.select("order_id"), "order_id", "left_semi")
+    merged = merge_update_columns(matched, batch, ["order_id"], {"status": "s.status", "updated_at": "s.updated_at"})
+    return upsert_silver_batch(spark, silver_path, merged)
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -36,18 +36,17 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def finished(spark: SparkSession, root: str, up_to: int | None = None) -> dict[int, str]:
     """Folder of each load that makes up the table, by number; later loads than ``up_to`` are left out."""
-    loads: dict[int, tuple[int, str]] = {}
-    first = 0
+    loads: dict[int, tuple[int, str, str]] = {}
     for marker in _matching(spark, f"{root}/*-*-*/_SUCCESS"):
         kind, number, attempt = _FOLDER.search(marker).groups()
-        number, attempt = int(number), int(attempt)
-        if up_to is None or number <= up_to:
-            loads[number] = max(loads.get(number, (-1, "")), (attempt, marker.rsplit("/", 1)[0]))
-            first = max(first, number) if kind == "full" else first
-    return {number: folder for number, (_, folder) in sorted(loads.items()) if number >= first}
+        if up_to is None or int(number) <= up_to:
+            loads[int(number)] = max(loads.get(int(number), (-1, "", "")), (int(attempt), kind, marker.rsplit("/", 1)[0]))
+    first = max((number for number, (_, kind, _) in loads.items() if kind == "full"), default=0)
+    return {number: folder for number, (_, _, folder) in sorted(loads.items()) if number >= first}
 
 
-def write(df: DataFrame, root: str, number: int | None = None, kind: str = "load", partition_by: Sequence[str] = ()) -> int:
+def write(df: DataFrame, root: str, number: int | None = None, kind: str = "load", partition_by: Sequence[str] = (),
+          fmt: str = "parquet") -> int:
     """Store ``df`` as one load, by default as the next one, and return its number.
 
     Naming a number makes the load repeatable: its last finished attempt counts.
@@ -56,22 +55,23 @@ def write(df: DataFrame, root: str, number: int | None = None, kind: str = "load
     if number is None:
         number = max(finished(spark, root), default=-1) + 1
     earlier = [int(_FOLDER.search(folder).group(3)) for folder in _matching(spark, f"{root}/*-{number:09d}-*")]
-    df.write.partitionBy(*partition_by).parquet(f"{root}/{kind}-{number:09d}-{max(earlier, default=-1) + 1:03d}")
+    df.write.partitionBy(*partition_by).format(fmt).save(f"{root}/{kind}-{number:09d}-{max(earlier, default=-1) + 1:03d}")
     return number
 
 
 def read(spark: SparkSession, root: str, schema: StructType | str, parts: Sequence[str] = (), up_to: int | None = None,
-         number_as: str | None = None) -> DataFrame:
+         since: int = 0, number_as: str | None = None, fmt: str = "parquet") -> DataFrame:
     """All rows of the table, none if nothing was loaded yet.
 
     ``parts`` picks ``column=value`` folders of loads written with
-    ``partition_by``; ``number_as`` names a column for each row's load.
+    ``partition_by``, ``since`` and ``up_to`` the first and last load to read;
+    ``number_as`` names a column for each row's load.
     """
-    folders = list(finished(spark, root, up_to).values())
+    folders = [folder for number, folder in finished(spark, root, up_to).items() if number >= since]
     if parts:
         present = {path for part in parts for path in _matching(spark, f"{root}/*-*-*/{part}")}
         folders = [f"{folder}/{part}" for folder in folders for part in parts if f"{folder}/{part}" in present]
-    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).format(fmt).load(folders) if folders else spark.createDataFrame([], schema)
     if number_as is None:
         return rows
     number = F.regexp_extract("_metadata.file_path", r"/(?:load|full)-(\d+)-", 1).cast("long") if folders else F.lit(None).cast("long")
@@ -104,7 +104,8 @@ def upsert(df: DataFrame, root: str, keys: Sequence[str], number: int | None = N
     twice = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
     if not twice.isEmpty():
         raise MergeConflict(f"several rows of one key on {list(keys)}")
-    if len(finished(spark, root)) >= LOADS_PER_FULL:
-        last = max(finished(spark, root))
+    stored = finished(spark, root, None if number is None else number - 1)
+    if len(stored) >= LOADS_PER_FULL:
+        last = max(stored)
         write(current(spark, root, df.schema, keys, up_to=last), root, last, kind="full")
     return write(df, root, number)

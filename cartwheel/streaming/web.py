@@ -202,14 +202,14 @@ def run_windows(spark: SparkSession, events: DataFrame, root: str, emit: Callabl
 FILES_PER_BATCH = 1024
 
 
-def _events_stream(spark: SparkSession, base: str) -> DataFrame:
+def events_stream(spark: SparkSession, base: str) -> DataFrame:
     return stream_table(spark, base, "web_events", schemas.WEB_EVENT, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stock_deduction_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream a one-unit stock deduction for every distinct add-to-cart event."""
     root = state_dir(spark, "stock_deduction_stream")
-    take_deductions(_events_stream(spark, base), root)
+    take_deductions(events_stream(spark, base), root)
     return taken_in(spark, root, DEDUCTION).drop("received_at")
 
 
@@ -224,23 +224,21 @@ def take_deductions(events: DataFrame, root: str, then: Callable[[int], None] |
 ACTIVITY = "event_id string, session_id string, device string, active boolean, received_at timestamp"
 
 
-def take_activity(events: DataFrame, root: str, table: str) -> DataFrame:
-    """Append each distinct event's session, device and active flag to the named staging table."""
-    take_in(events, root, ["event_id"], "received_at", lambda rows: rows.select(
-        "event_id", "session_id", F.col("device_type").alias("device"), F.lit(True).alias("active"), "received_at"))
-    return as_table(events.sparkSession, table, root, ACTIVITY)
+def activity_rows(events: DataFrame) -> DataFrame:
+    return events.select("event_id", "session_id", F.col("device_type").alias("device"), F.lit(True).alias("active"), "received_at")
 
 
 def session_activity_stream_job(spark, base):
     """Stream each distinct event's session, device and active flag to a staging table."""
     root = state_dir(spark, "session_activity_stream")
-    return take_activity(_events_stream(spark, base), root, "staging_session_activity").select("event_id", "session_id", "device", "active")
+    take_in(events_stream(spark, base), root, ["event_id"], "received_at", activity_rows)
+    return as_table(spark, "staging_session_activity", root, ACTIVITY).select("event_id", "session_id", "device", "active")
 
 
 def web_event_dedup_stream_job(spark, base):
     """Stream each web event once, however often it was redelivered."""
     root = state_dir(spark, "web_event_dedup_stream")
-    take_in(_events_stream(spark, base), root, ["event_id"], "received_at")
+    take_in(events_stream(spark, base), root, ["event_id"], "received_at")
     return taken_in(spark, root, schemas.WEB_EVENT)
 
 
@@ -254,10 +252,22 @@ def route_events(events: DataFrame) -> DataFrame:
                          F.when(cause.isNull(), "valid").otherwise("dead_letters").alias("route"))
 
 
+def take_events(events: DataFrame, root: str, table: str) -> None:
+    """Store each event once, valid ones apart from dead letters, and append its activity to the named staging table."""
+    spark = events.sparkSession
+
+    def append_activity(number: int) -> None:
+        new = loads.read(spark, f"{root}/rows", ROUTED_EVENT, ["route=valid", "route=dead_letters"], up_to=number, since=number)
+        loads.write(activity_rows(new), f"{root}/activity/rows", number)
+        as_table(spark, table, f"{root}/activity", ACTIVITY)
+
+    take_in(events, root, ["event_id"], "received_at", route_events, ["valid", "dead_letters"], append_activity)
+
+
 def web_event_dead_letters_job(spark, base):
     """Stream web events on to the valid ones or, with the first failing check, to the dead letters."""
     root = state_dir(spark, "web_event_dead_letters")
-    take_in(_events_stream(spark, base), root, ["event_id"], "received_at", route_events, ["valid", "dead_letters"])
+    take_in(events_stream(spark, base), root, ["event_id"], "received_at", route_events, ["valid", "dead_letters"])
     dead = taken_in(spark, root, ROUTED_EVENT, "dead_letters")
     return dead.select("event_id", "session_id", "event_type", "timestamp", "device_type", "cause")
 
@@ -265,7 +275,7 @@ def web_event_dead_letters_job(spark, base):
 def web_event_archive_job(spark, base):
     """Stream web events into Parquet folders partitioned by event date."""
     root = state_dir(spark, "web_event_archive")
-    run_available(with_event_date(_events_stream(spark, base)), f"{root}/archive", f"{root}/_checkpoints/a",
+    run_available(with_event_date(events_stream(spark, base)), f"{root}/archive", f"{root}/_checkpoints/a",
                   partition_by=["event_date"])
     schema = T.StructType(schemas.WEB_EVENT.fields + [T.StructField("event_date", T.DateType())])
     return read_sink(spark, f"{root}/archive", schema)
@@ -281,7 +291,7 @@ def stock_levels_job(spark, base):
     levels = spark.createDataFrame([], LEVEL).schema
 
     def publish(number: int) -> None:
-        counts = deduction_counts(loads.read(spark, f"{root}/rows", DEDUCTION, up_to=number, number_as="load").filter(F.col("load") == number))
+        counts = deduction_counts(loads.read(spark, f"{root}/rows", DEDUCTION, up_to=number, since=number))
         before = loads.current(spark, f"{root}/levels", levels, ["product_id"], up_to=number - 1).select(
             "product_id", F.col("units_deducted").alias("before"))
         units = F.col("units_deducted") + F.coalesce("before", F.lit(0))
@@ -289,7 +299,7 @@ def stock_levels_job(spark, base):
         loads.write(changed.select("product_id", "opening_stock", "units_deducted", (F.col("opening_stock") - F.col("units_deducted")).alias("stock_level")),
                     f"{root}/levels", number)
 
-    take_deductions(_events_stream(spark, base), root, publish)
+    take_deductions(events_stream(spark, base), root, publish)
     return stock_levels(catalog, loads.current(spark, f"{root}/levels", levels, ["product_id"]).select("product_id", "units_deducted"))
 
 
@@ -301,7 +311,7 @@ def stock_out_alerts_job(spark, base):
 def device_activity_job(spark, base):
     """Closed hours come from the stream; hours still open at the end of the input are added from the stored events."""
     root = state_dir(spark, "device_activity")
-    events = run_windows(spark, _events_stream(spark, base), root, activity_to_emit)
+    events = run_windows(spark, events_stream(spark, base), root, activity_to_emit)
     emitted = newest_emitted(loads.read(spark, f"{root}/windows", WINDOWS, number_as="load"), ["window_start", "device_type"])
     _, now = closed_up_to(events)
     still_open = events.filter(F.col("timestamp") >= now // HOUR_MS * HOUR_MS).withColumn("event_time", F.timestamp_millis("timestamp"))
@@ -311,7 +321,7 @@ def device_activity_job(spark, base):
 def session_stats_job(spark, base):
     """Closed sessions come from the stream; sessions still open at the end of the input are added from the stored events."""
     root = state_dir(spark, "session_stats")
-    events = run_windows(spark, _events_stream(spark, base).filter(F.col("session_id").isNotNull()), root, sessions_to_emit)
+    events = run_windows(spark, events_stream(spark, base).filter(F.col("session_id").isNotNull()), root, sessions_to_emit)
     keys = ["session_id", "device_type"]
     emitted = newest_emitted(loads.read(spark, f"{root}/windows", SESSIONS, number_as="load"), keys).filter("session_start is not null")
     _, now = closed_up_to(events)

@@ -31,7 +31,7 @@ def test_second_run_upserts_and_both_reject_tables_can_be_read(spark, odd, kept)
     second = lakehouse.silver_orders_job(spark, odd)
     assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0
     paths = lakehouse.LakehousePaths(state_dir(spark, "silver_orders"))
-    assert lakehouse.versioned.list_versions(spark, paths.silver) == [1, 2]
+    assert list(lakehouse.loads.finished(spark, paths.silver)) == [0, 1]
     for table in (paths.rejects, paths.silver_rejects):
         assert all(r.reject_reason for r in spark.read.parquet(table).collect())
 

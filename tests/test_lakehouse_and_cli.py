@@ -19,9 +19,9 @@ def test_nightly_rerun_keeps_tables_and_replaces_features(spark, sf, tmp_dir):
     paths = lakehouse.LakehousePaths(f"{tmp_dir}/lake")
     raw = os.path.join(sf, "raw_orders.parquet")
     first = lakehouse.run_nightly(spark, raw, paths, as_of=dt.datetime(2025, 4, 1))
-    bronze1 = spark.read.parquet(lakehouse.versioned.current_version_path(spark, paths.bronze))
+    bronze1 = lakehouse.current_bronze(spark, paths.bronze).checkpoint()
     second = lakehouse.run_nightly(spark, raw, paths, as_of=dt.datetime(2025, 4, 2))
-    bronze2 = spark.read.parquet(lakehouse.versioned.current_version_path(spark, paths.bronze))
+    bronze2 = lakehouse.current_bronze(spark, paths.bronze).checkpoint()
     assert bronze1.exceptAll(bronze2).count() == 0 and bronze2.exceptAll(bronze1).count() == 0
     cols = ["user_id", "total_purchases", "lifetime_value", "average_order_value"]
     assert first.select(*cols).exceptAll(second.select(*cols)).count() == 0
