@@ -2,20 +2,18 @@
 
 The loaded table itself is the source of truth for progress: the cursor mark
 is the greatest cursor value stored, and the loaded files are the files it
-holds. A run that dies before its append commits therefore leaves progress
-unchanged and is simply repeated; the stored mark and file list are written
-after the append, for readers.
+holds. Each run adds one load, which counts once it is finished, so a run that
+dies at any point leaves progress unchanged and is repeated whole. The stored
+mark and file list are written afterwards, for readers.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.sources import versioned
+from cartwheel.sources import loads, versioned
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -34,11 +32,15 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _stage(df: DataFrame, folder: str) -> DataFrame:
-    """Materialise ``df`` in a fresh folder so appending never reads what it writes."""
-    target = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(target)
-    return df.sparkSession.read.parquet(target)
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """All finished loads of the table, or None before the first one."""
+    return loads.read(spark, path, schema) if loads.finished(spark, path) else None
+
+
+def _add(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``rows`` as one load and return them as stored."""
+    number = loads.write(rows, path)
+    return loads.read(rows.sparkSession, path, rows.schema, since=number)
 
 
 def rows_past_mark(source: DataFrame, target: DataFrame | None, cursor: str):
@@ -71,14 +73,12 @@ def incremental_append(spark: SparkSession, source: DataFrame, target_path: str,
     Returns the rows this run appended. Afterwards the state table holds the
     stream's mark: the greatest cursor value in the target.
     """
-    target = _read_or_none(spark, target_path)
-    new_rows, _ = rows_past_mark(source, target, cursor)
-    staged = _stage(new_rows, f"{state_path}/_staging/{stream}")
-    staged.write.mode("append").parquet(target_path)
-    mark = (spark.read.parquet(target_path).agg(F.max(cursor).alias("mark"))
+    new_rows, _ = rows_past_mark(source, _stored(spark, target_path, source.schema), cursor)
+    added = _add(new_rows, target_path)
+    mark = (loads.read(spark, target_path, source.schema).agg(F.max(cursor).alias("mark"))
             .withColumn("stream", F.lit(stream)).withColumn("stored_at", F.current_timestamp()))
     mark.write.mode("append").parquet(f"{state_path}/marks")
-    return staged
+    return added
 
 
 def stored_mark(spark: SparkSession, state_path: str, stream: str):
@@ -105,17 +105,14 @@ def load_new_files(spark: SparkSession, landed: DataFrame, raw_path: str, checkp
     A file counts as processed once it is in the checkpoint or in the raw
     table, so a restart after a stop at any point loads no file twice.
     """
-    parts = [df for df in (_read_or_none(spark, checkpoint_path), _read_or_none(spark, raw_path)) if df is not None]
+    parts = [df for df in (_read_or_none(spark, checkpoint_path), _stored(spark, raw_path, landed.schema)) if df is not None]
     done = None
     for df in parts:
         files = df.select(file_col)
         done = files if done is None else done.unionByName(files)
-    new_rows = new_file_rows(landed, done, file_col)
-    staged = _stage(new_rows, f"{checkpoint_path}_staging")
-    staged.write.mode("append").parquet(raw_path)
-    staged.select(file_col).distinct().withColumn("processed_at", F.current_timestamp()) \
-        .write.mode("append").parquet(checkpoint_path)
-    return staged
+    added = _add(new_file_rows(landed, done, file_col), raw_path)
+    record_processed(added, checkpoint_path, file_col)
+    return added
 
 
 def record_processed(files: DataFrame, checkpoint_path: str, file_col: str = "source_file") -> None:

@@ -1,3 +1,7 @@
+import glob
+import os
+
+from cartwheel.sources import loads
 from cartwheel.sources.incremental import incremental_append, load_new_files, stored_mark
 
 P = "payment_id string, amount double, created_at long"
@@ -23,7 +27,7 @@ def test_each_file_is_loaded_once(spark, tmp_dir):
     more = landed.unionByName(spark.createDataFrame([("o3", "f3")], "order_id string, source_file string"))
     second = load_new_files(spark, more, f"{tmp_dir}/raw", f"{tmp_dir}/ck")
     assert [r.source_file for r in second.collect()] == ["f3"]
-    assert spark.read.parquet(f"{tmp_dir}/raw").count() == 4
+    assert loads.read(spark, f"{tmp_dir}/raw", landed.schema).count() == 4
 
 
 def test_file_stream_loader_loads_each_landing_file_once(spark, tmp_dir):
@@ -63,3 +67,26 @@ def test_retention_window_bounds_minus_one_and_idempotence(spark):
     assert everything.count() == len(rows) - 1   # all but the row after as_of
     newest = retention_window(df, "received_at", None, retention_from_days(3))
     assert sorted(r.event_id for r in newest.collect()) == ["e0", "e0", "e1", "future"]
+
+
+def break_last_load(folder):
+    """Leave the newest load as a run does that died while it committed: some of its files, but no mark of success."""
+    last = sorted(glob.glob(f"{folder}/load-*"))[-1]
+    for path in [f"{last}/_SUCCESS", *sorted(glob.glob(f"{last}/part-*"))[1:]]:
+        os.remove(path)
+
+
+def test_a_half_written_load_is_repeated_whole(spark, tmp_dir):
+    rows = [(f"p{i}", 1.0, 10 + i // 2) for i in range(40)]
+    incremental_append(spark, spark.createDataFrame(rows[:5], P), f"{tmp_dir}/t", "created_at", f"{tmp_dir}/s", "p")
+    source = spark.createDataFrame(rows, P).repartition(4)
+    for _ in range(2):
+        appended = incremental_append(spark, source, f"{tmp_dir}/t", "created_at", f"{tmp_dir}/s", "p")
+        assert sorted(r.payment_id for r in appended.collect()) == sorted(r[0] for r in rows[5:])
+        break_last_load(f"{tmp_dir}/t")
+
+    landed = spark.createDataFrame([(f"o{i}", "f1") for i in range(40)], "order_id string, source_file string").repartition(4)
+    loads.write(landed, f"{tmp_dir}/raw")
+    break_last_load(f"{tmp_dir}/raw")
+    assert load_new_files(spark, landed, f"{tmp_dir}/raw", f"{tmp_dir}/ck").count() == 40
+    assert load_new_files(spark, landed, f"{tmp_dir}/raw", f"{tmp_dir}/ck").count() == 0
