@@ -57,8 +57,8 @@ def current_bronze(spark: SparkSession, path: str, up_to: int | None = None) ->
 
 # ---------------------------------------------------------------- silver
 
-def clean_orders(bronze: DataFrame) -> DataFrame:
-    """Trim ids (spaces only), parse the amount text, convert epoch-ms times."""
+def clean_orders(bronze: DataFrame, *further: str) -> DataFrame:
+    """Trim ids (spaces only), parse the amount text, convert epoch-ms times; ``further`` columns stay as they are."""
     return bronze.select(
         trim_spaces("order_id").alias("order_id"),
         trim_spaces("user_id").alias("user_id"),
@@ -66,7 +66,7 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
         "status", "payment_method", "shipping_address",
         epoch_ms_to_ts("created_at").alias("created_at"),
         epoch_ms_to_ts("updated_at").alias("updated_at"),
-        "source_file", "landed_at",
+        "source_file", "landed_at", *further,
     )
 
 
