@@ -109,3 +109,34 @@ def lakehouse_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     """Replay every past landing day over bronze and silver, and report what each night changed."""
     raw = load_with_schema(spark, table_path(base, "raw_orders"), schemas.RAW_ORDER)
     return replay_nights(spark, raw, LakehousePaths(state_dir(spark, "lakehouse_backfill")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ROW = "row(user_id, total_amount, status, payment_method, shipping_address, created_at, updated_at, source_file, landed_at)"
+
+# Works out the whole of silver after every night, then compares each night with the one before.
+LAKEHOUSE_BACKFILL_SQL = rf"""
+WITH raw AS (SELECT *, CAST(landed_at AS DATE) AS night FROM raw_orders),
+nights AS (SELECT night, row_number() OVER (ORDER BY night) AS k, landed_rows, rejected_rows FROM (
+  SELECT night, count(*) AS landed_rows, count(*) FILTER (WHERE coalesce(trim(order_id, ' '), '') = '') AS rejected_rows FROM raw GROUP BY 1)),
+b AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY night, order_id ORDER BY updated_at DESC NULLS LAST, user_id DESC NULLS LAST,
+    total_amount DESC NULLS LAST, status DESC, payment_method DESC, shipping_address DESC, created_at DESC, source_file DESC, landed_at DESC) AS rn
+  FROM raw WHERE trim(order_id, ' ') <> '') WHERE rn = 1),
+held AS (SELECT n.k, b.* FROM nights n JOIN b ON b.night <= n.night
+         QUALIFY row_number() OVER (PARTITION BY n.k, b.order_id ORDER BY b.night DESC) = 1),
+c AS (SELECT k, trim(order_id, ' ') AS order_id, trim(user_id, ' ') AS user_id,
+             CASE WHEN regexp_full_match(total_amount, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(total_amount AS DOUBLE) END AS total_amount,
+             status, payment_method, shipping_address, created_at, updated_at, source_file, landed_at FROM held),
+s AS (SELECT k, order_id, total_amount, {_ROW} AS r FROM c
+      QUALIFY row_number() OVER (PARTITION BY k, order_id ORDER BY updated_at DESC NULLS LAST, user_id DESC NULLS LAST,
+        total_amount DESC NULLS LAST, status DESC, payment_method DESC, shipping_address DESC, created_at DESC, source_file DESC, landed_at DESC) = 1),
+d AS (SELECT s.k, count(*) FILTER (WHERE p.order_id IS NULL) AS new_orders,
+             count(*) FILTER (WHERE p.order_id IS NOT NULL AND s.r IS DISTINCT FROM p.r) AS changed_orders,
+             count(*) AS total_orders, coalesce(sum(s.total_amount), 0.0) AS total_value
+      FROM s LEFT JOIN s p ON p.k = s.k - 1 AND p.order_id = s.order_id GROUP BY s.k)
+SELECT night, landed_rows, rejected_rows, coalesce(new_orders, 0) AS new_orders, coalesce(changed_orders, 0) AS changed_orders,
+       coalesce(total_orders, 0) AS total_orders, coalesce(total_value, 0.0) AS total_value
+FROM nights LEFT JOIN d USING (k)
+"""
