@@ -190,18 +190,21 @@ def revenue_by_category(order_events: DataFrame, products: DataFrame) -> DataFra
             .select("day", "category", "orders", "units", "revenue"))
 
 
+def product_orders(order_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Number of created orders holding each catalog product; products without any are left out."""
+    lines = order_event_items(order_events).filter(
+        (F.col("event_type") == "order.created") & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
+    catalog = broadcast_if_small(products.select("product_id"))
+    return lines.join(catalog, "product_id").groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"))
+
+
 def popular_products(order_events: DataFrame, products: DataFrame, top: int = 100) -> DataFrame:
     """Catalog products ranked by the number of created orders holding them, top ``top``.
 
     The ranking uses a top-k sort (per-task heaps merged once), so no single
     task sees the whole product table.
     """
-    lines = order_event_items(order_events).filter(
-        (F.col("event_type") == "order.created") & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
-    catalog = broadcast_if_small(products.select("product_id"))
-    counts = (lines.join(catalog, "product_id").groupBy("product_id")
-              .agg(F.count_distinct("order_id").alias("orders")))
-    best = counts.orderBy(F.col("orders").desc(), F.col("product_id").asc()).limit(top)
+    best = product_orders(order_events, products).orderBy(F.col("orders").desc(), F.col("product_id").asc()).limit(top)
     # both windows run over the at most ``top`` rows left after the top-k sort
     w = Window.orderBy(F.col("orders").desc(), F.col("product_id").asc())
     whole = Window.partitionBy(F.lit(1))

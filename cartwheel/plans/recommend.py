@@ -2,8 +2,8 @@
 
 String or 64-bit ids are mapped to dense integer indexes for ALS through a
 saved, distributed id table (``zipWithIndex`` over the distinct ids), never a
-hash that could collide. Scoring uses ALS's blocked top-k, so no job builds
-the user x product pair table.
+hash that could collide. Scoring multiplies blocks of users and products, and
+keeps of each block only every user's best products and the range of the scores.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 from cartwheel.config import job_dir
 from cartwheel.functions.columns import trim_spaces
 from cartwheel.operators.dedup import latest_by_key
-from cartwheel.plans.commerce import popular_products
+from cartwheel.plans.commerce import product_orders
 from cartwheel.plans.web import distinct_events, user_interactions
 from cartwheel.sources.tables import load
 
@@ -57,19 +56,20 @@ class TrainedModel:
     model: ALSModel
     users: DataFrame      # id -> user index
     items: DataFrame      # id -> item index
-    score_range_path: str | None = None
+    mean: float = 0.0     # training mean, which predictions are relative to
 
 
 def save_model(tm: TrainedModel, path: str) -> None:
-    """Persist the ALS model with its parameters and both id indexes."""
+    """Persist the ALS model with its parameters, the training mean and both id indexes."""
     tm.model.write().save(f"{path}/model")
     tm.users.write.parquet(f"{path}/user_index")
     tm.items.write.parquet(f"{path}/item_index")
+    tm.items.sparkSession.createDataFrame([(tm.mean,)], "mean double").write.parquet(f"{path}/training_mean")
 
 
 def load_model(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(ALSModel.load(f"{path}/model"), spark.read.parquet(f"{path}/user_index"),
-                        spark.read.parquet(f"{path}/item_index"))
+                        spark.read.parquet(f"{path}/item_index"), spark.read.parquet(f"{path}/training_mean").first()[0])
 
 
 def _als(implicit: bool) -> ALS:
@@ -86,12 +86,13 @@ def _indexed(df: DataFrame, users: DataFrame, items: DataFrame, user_col: str, i
 
 
 def fit(ratings: DataFrame, user_col: str, item_col: str, rating_col: str, implicit: bool) -> TrainedModel:
-    """Fit ALS on (user, item, rating) rows with any id types."""
+    """Fit ALS on (user, item, rating) rows with any id types; explicit ratings count less their mean."""
+    mean = 0.0 if implicit else ratings.agg(F.avg(rating_col)).first()[0] or 0.0
     users = build_index(ratings.select(F.col(user_col).alias("id")), "id", "uidx")
     items = build_index(ratings.select(F.col(item_col).alias("id")), "id", "iidx")
     train = _indexed(ratings, users, items, user_col, item_col).select(
-        "uidx", "iidx", F.col(rating_col).cast("float").alias("rating"))
-    return TrainedModel(_als(implicit).fit(train), users, items)
+        "uidx", "iidx", (F.col(rating_col) - mean).cast("float").alias("rating"))
+    return TrainedModel(_als(implicit).fit(train), users, items, mean)
 
 
 # ---------------------------------------------------------------- explicit model
@@ -112,66 +113,60 @@ def train_explicit(ratings: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF) -> tu
 
 def holdout_error(tm: TrainedModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """n_train, n_test_scored, rmse and the rmse of always predicting the training mean."""
-    scored = tm.model.transform(_indexed(test, tm.users, tm.items, "user_id", "product_id")
-                                 .select("uidx", "iidx", F.col("rating").cast("float").alias("rating")))
-    rmse = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(scored) \
-        if not scored.isEmpty() else None
-    mean = train.agg(F.avg("rating")).first()[0]
-    stats = scored.agg(F.count(F.lit(1)).alias("n"),
-                       F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2)).alias("b")).first()
-    spark = train.sparkSession
-    return spark.createDataFrame(
-        [(train.count(), stats["n"], float(rmse) if rmse is not None else None,
-          float(stats["b"]) if stats["b"] is not None else None)],
-        "n_train bigint, n_test_scored bigint, rmse double, baseline_rmse double")
-
-
-def _negated(spark: SparkSession, tm: TrainedModel, path: str) -> ALSModel:
-    """The same model with user factors negated: its top-1 item is the user's lowest-scored item.
-
-    Written as a fresh model folder (metadata, item factors, negated user
-    factors) in the layout ALSModel.load reads.
-    """
-    tm.model.write().save(f"{path}/source")
-    spark.read.parquet(f"{path}/source/itemFactors").write.parquet(f"{path}/model/itemFactors")
-    neg = tm.model.userFactors.select("id", F.transform("features", lambda x: -x).alias("features"))
-    neg.write.parquet(f"{path}/model/userFactors")
-    spark.read.text(f"{path}/source/metadata").coalesce(1).write.text(f"{path}/model/metadata")
-    return ALSModel.load(f"{path}/model")
+    scored = tm.model.transform(_indexed(test, tm.users, tm.items, "user_id", "product_id").select("uidx", "iidx", "rating"))
+    off = F.col("rating") - tm.mean
+    errors = scored.agg(F.count(F.lit(1)).alias("n_test_scored"), F.sqrt(F.avg((off - F.col("prediction")) ** 2)).alias("rmse"),
+                        F.sqrt(F.avg(off ** 2)).alias("baseline_rmse"))
+    return errors.select(F.lit(train.count()).cast("bigint").alias("n_train"), "*")
 
 
-def _recommend(model: ALSModel, k: int, users: DataFrame | None) -> DataFrame:
-    return model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
+# Users and products that are scored together.
+USERS_PER_BLOCK, ITEMS_PER_BLOCK = 1024, 4096
 
 
-def score_range(spark: SparkSession, tm: TrainedModel, work: str, users: DataFrame | None = None) -> DataFrame:
-    """Per user index: the lowest and highest score over all items with factors.
+def score_all(spark: SparkSession, tm: TrainedModel, k: int, work: str, users: DataFrame | None = None) -> DataFrame:
+    """Best products and range of scores of every user: uidx, best (array of iidx, score), smin, smax.
 
-    Stored below ``work`` and read back, so later steps share it and the
-    lineage back to training is cut. ``users`` (a column ``uidx``) limits the
-    work to those users.
+    There is one row per user and block of products. ``users`` (uidx and, if they
+    differ, each one's ``k``) limits the work to those users. Products as good as
+    the k-th are all kept, so later steps can order ties. Stored below ``work``.
     """
-    if users is None and tm.score_range_path is not None:
-        return spark.read.parquet(tm.score_range_path)
-    run = uuid.uuid4().hex
-    top = _recommend(tm.model, 1, users).select("uidx", F.col("recommendations")[0]["rating"].alias("smax"))
-    low = _recommend(_negated(spark, tm, f"{work}/negated-{run}"), 1, users).select(
-        "uidx", (-F.col("recommendations")[0]["rating"]).alias("smin"))
-    top.join(low, "uidx").write.parquet(f"{work}/score_range-{run}")
-    if users is None:
-        tm.score_range_path = f"{work}/score_range-{run}"
-    return spark.read.parquet(f"{work}/score_range-{run}")
-
-
-def top_k_scaled(spark: SparkSession, tm: TrainedModel, k: int, work: str,
-                 users: DataFrame | None = None) -> DataFrame:
-    """uidx, iidx, raw score and min-max scaled score of each user's k best items."""
-    recs = _recommend(tm.model, k, users).select("uidx", F.explode("recommendations").alias("r"))
-    recs = recs.select("uidx", F.col("r.iidx").alias("iidx"), F.col("r.rating").cast("double").alias("score"))
-    rng = score_range(spark, tm, work, users)
-    scaled = F.when(F.col("smax") > F.col("smin"),
-                    (F.col("score") - F.col("smin")) / (F.col("smax") - F.col("smin"))).otherwise(F.lit(1.0))
-    return recs.join(rng, "uidx").withColumn("scaled", F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0)))
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        for batch in batches:
+            for row in batch.to_pylist():
+                vectors = np.array([item["features"] for item in row["items"]], float)
+                numbers = np.array([item["id"] for item in row["items"]])
+                scores = np.array([user["features"] for user in row["users"]], float) @ vectors.T
+                best = []
+                for user, own in zip(row["users"], scores):
+                    size = min(user["k"], len(own))
+                    kept = np.flatnonzero(own >= np.partition(own, -size)[-size])
+                    best.append([{"iidx": i, "score": s} for i, s in zip(numbers[kept].tolist(), own[kept].tolist())])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([user["id"] for user in row["users"]], pa.int32()),
+                    pa.array(best, pa.list_(pa.struct([("iidx", pa.int32()), ("score", pa.float64())]))),
+                    pa.array(scores.min(axis=1)), pa.array(scores.max(axis=1))], ["uidx", "best", "smin", "smax"])
+
+    factors = tm.model.userFactors
+    if users is not None:
+        factors = factors.join(users.withColumnRenamed("uidx", "id"), "id")
+    size = F.col("k") if "k" in factors.columns else F.lit(k)
+    rows = factors.groupBy(F.floor(F.col("id") / USERS_PER_BLOCK)).agg(F.collect_list(F.struct("id", size.alias("k"), "features")).alias("users"))
+    columns = tm.model.itemFactors.groupBy(F.floor(F.col("id") / ITEMS_PER_BLOCK)).agg(F.collect_list(F.struct("id", "features")).alias("items"))
+    blocks = rows.select("users").repartition(spark.sparkContext.defaultParallelism).crossJoin(columns.select("items"))
+    path = f"{work}/scores-{uuid.uuid4().hex}"
+    schema = "uidx int, best array<struct<iidx: int, score: double>>, smin double, smax double"
+    blocks.mapInArrow(run, schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def scaled(scores: DataFrame, scored: DataFrame) -> DataFrame:
+    """Adds ``batch_score``: each score scaled to 0 to 1 over all products of its user; 1 where all are equal."""
+    ranges = scored.groupBy("uidx").agg(F.min("smin").alias("smin"), F.max("smax").alias("smax"))
+    share = F.when(F.col("smax") > F.col("smin"), (F.col("score") - F.col("smin")) / (F.col("smax") - F.col("smin"))).otherwise(F.lit(1.0))
+    return scores.join(ranges, "uidx").withColumn("batch_score", F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))).drop("smin", "smax")
 
 
 def rank_within_user(df: DataFrame, user_col: str, score_col: str, item_col: str) -> DataFrame:
@@ -179,16 +174,25 @@ def rank_within_user(df: DataFrame, user_col: str, score_col: str, item_col: str
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def recommend_top_k(spark: SparkSession, tm: TrainedModel, k: int, work: str,
-                    users: DataFrame | None = None) -> DataFrame:
-    """Top k catalog products per trained user (or per user of ``users``) with a 0-to-1 confidence."""
-    recs = top_k_scaled(spark, tm, k, work, users)
-    users = tm.users.select("uidx", F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_id"))
-    items = tm.items.select("iidx", F.concat(F.lit("SKU-"), F.col("id").cast("string")).alias("product_id"))
-    named = recs.join(users, "uidx").join(items, "iidx").select("user_id", "product_id", "score", "scaled")
-    ranked = rank_within_user(named, "user_id", "score", "product_id").filter(F.col("rank") <= k)
-    return ranked.select("user_id", "rank", "product_id", F.round("scaled", 3).alias("confidence_score"),
-                         F.col("scaled").alias("batch_score"))
+def user_names(tm: TrainedModel, name: str = "user_id") -> DataFrame:
+    return tm.users.select("uidx", F.concat(F.lit("USER-"), F.col("id").cast("string")).alias(name))
+
+
+def item_names(tm: TrainedModel) -> DataFrame:
+    return tm.items.select("iidx", F.concat(F.lit("SKU-"), F.col("id").cast("string")).alias("product_id"))
+
+
+def best_products(tm: TrainedModel, scored: DataFrame) -> DataFrame:
+    """The products that ``score_all`` kept, best first: user_id, rank, product_id, confidence_score, batch_score."""
+    best = scaled(scored.select("uidx", F.inline("best")), scored)
+    named = best.join(user_names(tm), "uidx").join(item_names(tm), "iidx")
+    return rank_within_user(named, "user_id", "score", "product_id").select(
+        "user_id", "rank", "product_id", F.round("batch_score", 3).alias("confidence_score"), "batch_score")
+
+
+def recommend_top_k(spark: SparkSession, tm: TrainedModel, k: int, work: str) -> DataFrame:
+    """Top k catalog products per trained user with a 0-to-1 confidence."""
+    return best_products(tm, score_all(spark, tm, k, work)).filter(F.col("rank") <= k)
 
 
 # ---------------------------------------------------------------- implicit model
@@ -231,24 +235,17 @@ def blend(batch: DataFrame, session: DataFrame, k: int = DEFAULT_K) -> DataFrame
         session.select("user_id", "product_id", "session_score"), ["user_id", "product_id"], "full_outer")
     score = BATCH_WEIGHT * F.coalesce("batch_score", F.lit(0.0)) + SESSION_WEIGHT * F.coalesce("session_score", F.lit(0.0))
     ranked = rank_within_user(j.withColumn("blend", score), "user_id", "blend", "product_id")
-    return ranked.filter(F.col("rank") <= k).select("user_id", "rank", "product_id", F.round("blend", 3).alias("score"))
+    return ranked.filter(F.col("rank") <= k).select("user_id", "rank", "product_id", F.round("blend", 3).alias("score"), "blend")
 
 
-def session_batch_scores(spark: SparkSession, tm: TrainedModel, session: DataFrame, work: str,
-                         users: DataFrame | None = None) -> DataFrame:
-    """Scaled batch scores of the session products of trained users (one dot product per pair)."""
-    users = tm.users.select(F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_id"), "uidx")
-    items = tm.items.select(F.concat(F.lit("SKU-"), F.col("id").cast("string")).alias("product_id"), "iidx")
-    pairs = session.select("user_id", "product_id").join(users, "user_id").join(items, "product_id")
+def session_batch_scores(tm: TrainedModel, session: DataFrame, scored: DataFrame) -> DataFrame:
+    """Scaled batch scores of the session products of the scored users (one dot product per pair)."""
+    pairs = session.select("user_id", "product_id").join(user_names(tm), "user_id").join(item_names(tm), "product_id")
     uf = tm.model.userFactors.select(F.col("id").alias("uidx"), F.col("features").alias("uf"))
     itf = tm.model.itemFactors.select(F.col("id").alias("iidx"), F.col("features").alias("itf"))
     dots = pairs.join(uf, "uidx").join(itf, "iidx").withColumn(
-        "score", F.aggregate(F.zip_with("uf", "itf", lambda a, b: a * b), F.lit(0.0).cast("double"),
-                             lambda acc, x: acc + x.cast("double")))
-    rng = score_range(spark, tm, work, users)
-    scaled = F.when(F.col("smax") > F.col("smin"),
-                    (F.col("score") - F.col("smin")) / (F.col("smax") - F.col("smin"))).otherwise(F.lit(1.0))
-    return dots.join(rng, "uidx").select("user_id", "product_id", scaled.alias("batch_score"))
+        "score", F.aggregate(F.zip_with("uf", "itf", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda acc, x: acc + x))
+    return scaled(dots, scored).select("user_id", "product_id", "batch_score")
 
 
 def hybrid(spark: SparkSession, tm: TrainedModel, web_events: DataFrame, k: int, work: str,
@@ -256,11 +253,10 @@ def hybrid(spark: SparkSession, tm: TrainedModel, web_events: DataFrame, k: int,
     """Blend of batch scores and the latest session for every user (or the ``users`` subset, by ``uidx``)."""
     session = latest_session_scores(web_events)
     if users is not None:
-        named = users.join(tm.users, "uidx").select(F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_id"))
-        session = session.join(named, "user_id", "left_semi")
-    top = recommend_top_k(spark, tm, k, work, users).select("user_id", "product_id", "batch_score")
-    batch = top.unionByName(session_batch_scores(spark, tm, session, work, users)).dropDuplicates(
-        ["user_id", "product_id"])
+        session = session.join(users.join(user_names(tm), "uidx").select("user_id"), "user_id", "left_semi")
+    scored = score_all(spark, tm, k, work, users)
+    batch = best_products(tm, scored).select("user_id", "product_id", "batch_score").unionByName(
+        session_batch_scores(tm, session, scored)).dropDuplicates(["user_id", "product_id"])
     return blend(batch, session, k)
 
 
@@ -275,48 +271,65 @@ def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return r.filter(ok), r.filter(~ok).withColumn("reason", reason)
 
 
-def serve(spark: SparkSession, tm: TrainedModel, requests: DataFrame, web_events: DataFrame,
-          popular: DataFrame, catalog_size: int, work: str) -> tuple[DataFrame, DataFrame]:
-    """Answer requests: 'hybrid' with recent activity, 'batch_only' otherwise, 'fallback' without factors.
+def numbered(df: DataFrame, name: str, *order) -> DataFrame:
+    """Adds the position in the given order, from 1 on, without sorting in one task."""
+    schema = T.StructType([*df.schema.fields, T.StructField(name, T.IntegerType())])
+    return df.sparkSession.createDataFrame(df.orderBy(*order).rdd.zipWithIndex().map(lambda row: (*row[0], row[1] + 1)), schema)
 
-    Returns (responses, rejected requests).
-    """
-    valid, rejected = split_requests(requests)
-    valid = valid.withColumn("k", F.least(F.col("k"), F.lit(catalog_size)))
-    trained = tm.users.select(F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_key"),
-                              F.lit(True).alias("has_factors"))
+
+def serving_modes(tm: TrainedModel, valid: DataFrame, web_events: DataFrame) -> DataFrame:
+    """Adds uidx (null for users without factors) and serving_mode."""
     ev = distinct_events(web_events).filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
     recent = (valid.select("request_id", "user_key", "requested_at")
               .join(ev.select(F.col("user_id").alias("user_key"), F.timestamp_millis("timestamp").alias("t")), "user_key")
               .filter((F.col("t") < F.col("requested_at")) & (F.col("t") >= F.col("requested_at") - F.expr("INTERVAL 24 HOURS")))
               .select("request_id").distinct().withColumn("recent", F.lit(True)))
-    req = valid.join(trained, "user_key", "left").join(recent, "request_id", "left")
-    mode = (F.when(F.col("has_factors").isNull(), "fallback")
-            .when(F.col("recent").isNotNull(), "hybrid").otherwise("batch_only"))
-    req = req.withColumn("serving_mode", mode)
-    max_k = int(valid.agg(F.max("k")).first()[0] or DEFAULT_K)
-    indexed = tm.users.select(F.concat(F.lit("USER-"), F.col("id").cast("string")).alias("user_key"), "uidx")
-    batch_users = req.filter(F.col("serving_mode") == "batch_only").join(indexed, "user_key").select("uidx").distinct()
-    hybrid_users = req.filter(F.col("serving_mode") == "hybrid").join(indexed, "user_key").select("uidx").distinct()
-    batch = recommend_top_k(spark, tm, max_k, work, batch_users).select(
-        F.col("user_id").alias("user_key"), "product_id", F.col("confidence_score").alias("c"), "rank")
-    hyb = hybrid(spark, tm, web_events, max_k, work, hybrid_users).select(
-        F.col("user_id").alias("user_key"), "product_id", F.col("score").alias("c"), "rank")
-    pop = popular.select("product_id", F.col("score").alias("c"), "rank")
-    # each fallback request takes the first k entries of the (at most 100-row) popular list
-    fallback = (req.filter(F.col("serving_mode") == "fallback")
-                .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("k"))))
-                .join(F.broadcast(pop), "rank"))
-    lists = (req.filter(F.col("serving_mode") == "batch_only").join(batch, "user_key")
-             .unionByName(req.filter(F.col("serving_mode") == "hybrid").join(hyb, "user_key"))
-             .unionByName(fallback, allowMissingColumns=True))
-    lists = lists.filter(F.col("rank") <= F.col("k"))
-    items = F.sort_array(F.collect_list(F.struct((-F.col("c")).alias("neg"), F.col("product_id"), F.col("c"))))
-    resp = lists.groupBy("request_id", "user_id", "serving_mode").agg(items.alias("items"))
-    resp = resp.select("request_id", "user_id", F.transform("items", lambda x: F.struct(
-        x["product_id"].alias("product_id"), x["c"].cast("double").alias("confidence_score"))).alias("recommendations"),
-        "serving_mode")
-    return resp, rejected
+    mode = F.when(F.col("uidx").isNull(), "fallback").when(F.col("recent").isNotNull(), "hybrid").otherwise("batch_only")
+    return valid.join(user_names(tm, "user_key"), "user_key", "left").join(recent, "request_id", "left").withColumn("serving_mode", mode)
+
+
+def serve(spark: SparkSession, tm: TrainedModel, requests: DataFrame, web_events: DataFrame,
+          orders: DataFrame, products: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Answer requests: 'hybrid' with recent activity, 'batch_only' otherwise, 'fallback' without factors.
+
+    Every list has as many products as were asked for, or the whole catalog.
+    ``orders`` counts the orders of products and ranks them in fallback lists.
+    A product without a score has 0; such products fill up a list by their ids.
+    Returns (responses, rejected requests).
+    """
+    valid, rejected = split_requests(requests)
+    catalog = numbered(products.select("product_id"), "place", "product_id").checkpoint()
+    valid = valid.withColumn("k", F.least(F.col("k"), F.lit(catalog.count())))
+    req = serving_modes(tm, valid, web_events).select("request_id", "user_id", "user_key", "uidx", "k", "serving_mode").checkpoint()
+
+    def asked(mode: str) -> DataFrame:
+        """Users of one mode, each with the longest list asked for."""
+        return req.filter(F.col("serving_mode") == mode).groupBy("uidx").agg(F.max("k").alias("k"))
+
+    def lists(mode: str, scores: DataFrame) -> DataFrame:
+        own = scores.join(catalog.select("product_id"), "product_id", "left_semi").withColumnRenamed("user_id", "user_key")
+        return req.filter(F.col("serving_mode") == mode).join(own, "user_key").select("request_id", "k", "product_id", "score")
+
+    hybrid_users = asked("hybrid")
+    most = hybrid_users.agg(F.max("k")).first()[0] or 1
+    batch = best_products(tm, score_all(spark, tm, 1, work, asked("batch_only"))).select("user_id", "product_id", F.col("batch_score").alias("score"))
+    blended = hybrid(spark, tm, web_events, most, work, hybrid_users).select("user_id", "product_id", F.col("blend").alias("score"))
+    popular = numbered(orders.select("product_id", "orders"), "place", F.desc("orders"), "product_id").checkpoint()
+    top = popular.agg(F.max("orders")).first()[0]
+    spots = req.select("request_id", "k", "serving_mode", F.explode(F.sequence(F.lit(1), "k")).alias("place"))
+    fallback = spots.filter("serving_mode = 'fallback'").join(popular, "place").select(
+        "request_id", "k", "product_id", (F.col("orders") / F.lit(top)).alias("score"))
+    found = lists("batch_only", batch).unionByName(lists("hybrid", blended)).unionByName(fallback).filter("score > 0").checkpoint()
+    # a list that is too short takes products without a score; enough of them are among the first k of the catalog
+    full = found.groupBy("request_id", "k").agg(F.count(F.lit(1)).alias("n")).filter("n >= k").select("request_id")
+    rest = spots.join(full, "request_id", "left_anti").join(catalog, "place").select("request_id", "k", "product_id").join(
+        found, ["request_id", "product_id"], "left_anti").withColumn("score", F.lit(0.0))
+    ranked = rank_within_user(found.unionByName(rest), "request_id", "score", "product_id").filter(F.col("rank") <= F.col("k"))
+    confidence = F.round("score", 3)
+    items = F.sort_array(F.collect_list(F.struct((-confidence).alias("neg"), "product_id", confidence.alias("c"))))
+    resp = ranked.groupBy("request_id").agg(items.alias("items")).join(req.select("request_id", "user_id", "serving_mode"), "request_id")
+    return resp.select("request_id", "user_id", F.transform("items", lambda x: F.struct(
+        x["product_id"].alias("product_id"), x["c"].alias("confidence_score"))).alias("recommendations"), "serving_mode"), rejected
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -354,7 +367,7 @@ def recommend_top_k_job(spark, base):
 def recommend_hybrid_job(spark, base):
     """Top five products per user blending batch scores with the latest session."""
     root = job_dir(spark, "recommend_hybrid")
-    return hybrid(spark, _explicit_model(spark, base, root), load(spark, base, "web_events"), DEFAULT_K, root)
+    return hybrid(spark, _explicit_model(spark, base, root), load(spark, base, "web_events"), DEFAULT_K, root).drop("blend")
 
 
 def recommendation_serving_job(spark, base):
@@ -362,8 +375,7 @@ def recommendation_serving_job(spark, base):
     root = job_dir(spark, "recommendation_serving")
     tm = _explicit_model(spark, base, root)
     products = load(spark, base, "products")
-    popular = popular_products(load(spark, base, "order_events"), products)
-    resp, rejected = serve(spark, tm, load(spark, base, "rec_requests"), load(spark, base, "web_events"),
-                           popular, products.count(), root)
+    orders = product_orders(load(spark, base, "order_events"), products)
+    resp, rejected = serve(spark, tm, load(spark, base, "rec_requests"), load(spark, base, "web_events"), orders, products, root)
     rejected.write.mode("append").parquet(f"{root}/rejected_requests")
     return resp
