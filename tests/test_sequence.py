@@ -4,7 +4,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.cdc import state_history, state_transitions
-from cartwheel.operators.sequence import SEQ, drop_bookkeeping, neighbour_values, with_sequence
+from cartwheel.operators import sequence
+from cartwheel.operators.sequence import HALO, SEQ, drop_bookkeeping, neighbour_values, with_halo, with_sequence
 from cartwheel.operators.zscore import rolling_zscore
 
 
@@ -25,7 +26,8 @@ def test_sequence_numbers_match_row_number(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_bucketed_rolling_window_equals_plain_window(spark):
+def test_bucketed_rolling_window_equals_plain_window(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_BLOCK", 23)
     df = spark.createDataFrame(_rows(), "k string, t long, id string, x double")
     cols = ["k", "id", "window_rows", "rolling_mean", "rolling_std", "z_score", "is_alert"]
     plain = {(r.k, r.id): r for r in rolling_zscore(df, "k", ["t", "id"], "x").select(*cols).collect()}
@@ -39,7 +41,14 @@ def test_bucketed_rolling_window_equals_plain_window(spark):
         assert (a.z_score is None) == (b.z_score is None)
 
 
-def test_lag_and_lead_across_buckets(spark):
+def test_copied_rows_are_a_small_share_however_sparse_the_rows(spark):
+    df = spark.range(50_000).select(F.lit("hot").alias("k"), (F.col("id") * 1000).alias("t"))   # each row in a bucket of its own
+    framed = with_halo(with_sequence(df, ["k"], ["t"], F.floor(F.col("t") / 7)), ["k"], before=19)
+    assert framed.filter(~F.col(HALO)).count() == 50_000 and framed.filter(HALO).count() == 19 * (50_000 // 4096)
+
+
+def test_lag_and_lead_across_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_BLOCK", 5)
     df = spark.createDataFrame(_rows(200, 9), "k string, t long, id string, x double")
     w = Window.partitionBy("k").orderBy("t", "id")
     want = df.select("k", "id", F.lag("x").over(w).alias("prev_x"), F.lead("x").over(w).alias("next_x"))
