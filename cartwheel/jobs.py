@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.config import STATE_SETTING, build_session, ensure_checkpoint_dir
-from cartwheel.plans import commerce, lakehouse, order_log, quality, recommend, warehouse, web
+from cartwheel.plans import backfill, commerce, lakehouse, landing, order_log, quality, recommend, shopping, warehouse, web
 from cartwheel.sources import avro
 from cartwheel.streaming import orders as order_streams
 from cartwheel.streaming import web as web_streams
@@ -28,7 +28,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def available_jobs() -> dict[str, Job]:
     """Every job that reads a folder of landed tables, by name."""
-    modules = [warehouse, lakehouse, commerce, web, order_log, quality, recommend, avro, order_streams, web_streams]
+    modules = [warehouse, lakehouse, backfill, landing, commerce, shopping, web, order_log, quality, recommend, avro, order_streams, web_streams]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name in dir(module):

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from cartwheel.config import job_dir
 from cartwheel.functions.columns import trim_spaces
 from cartwheel.operators.dedup import latest_by_key
-from cartwheel.plans.commerce import product_orders
+from cartwheel.plans.commerce import popular_products, product_orders
+from cartwheel.plans.shopping import created_lines
 from cartwheel.plans.web import distinct_events, user_interactions
 from cartwheel.sources.tables import load
 
@@ -210,6 +211,29 @@ def implicit_top_k(tm: TrainedModel, k: int = DEFAULT_K) -> DataFrame:
     return rank_within_user(named, "user_id", "score", "product_id").select("user_id", "rank", "product_id", "score")
 
 
+def ranking_evaluation(web_events: DataFrame, order_events: DataFrame, products: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF,
+                       k: int = DEFAULT_K) -> DataFrame:
+    """How well lists made before ``cutoff`` foretell purchases from then on: the model's, and the popular products.
+
+    Users with earlier interactions and later purchases count. One row with the
+    users, and hits, precision and mean recall of both kinds of lists.
+    """
+    cut = F.lit(cutoff).cast("timestamp")
+    model = train_implicit(user_interactions(web_events.filter(F.timestamp_millis("timestamp") < cut)))
+    listed = implicit_top_k(model, k).select("user_id", "product_id", F.lit(1).alias("listed"))
+    popular = popular_products(order_events.filter(F.col("event_time") < cut), products, k).select("product_id", F.lit(1).alias("popular"))
+    bought = created_lines(order_events.filter(F.col("event_time") >= cut), products).select(F.col("customer_id").alias("user_id"), "product_id").distinct()
+    known = model.users.select(F.col("id").alias("user_id"))
+    per_user = (bought.join(known, "user_id", "left_semi").join(listed, ["user_id", "product_id"], "left").join(popular, "product_id", "left")
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.count("popular").alias("popular"), F.count("listed").alias("model")))
+    asked = F.when(F.count(F.lit(1)) > 0, F.count(F.lit(1)) * k)
+    out = [F.count(F.lit(1)).alias("users")]
+    for name in ("popular", "model"):
+        hits = F.coalesce(F.sum(name), F.lit(0))
+        out += [hits.alias(f"{name}_hits"), (hits / asked).alias(f"{name}_precision"), F.avg(F.col(name) / F.col("n")).alias(f"{name}_recall")]
+    return per_user.agg(*out)
+
+
 # ---------------------------------------------------------------- session blend
 
 def latest_session_scores(web_events: DataFrame) -> DataFrame:
@@ -352,6 +376,11 @@ def implicit_recommender_training_job(spark, base):
     return implicit_top_k(load_model(spark, f"{root}/implicit"))
 
 
+def recommender_ranking_evaluation_job(spark, base):
+    """Compare the implicit model's lists with the popular products by later purchases."""
+    return ranking_evaluation(*[load(spark, base, name) for name in ("web_events", "order_events", "products")])
+
+
 def _explicit_model(spark: SparkSession, base: str, root: str) -> TrainedModel:
     tm, _, _ = train_explicit(load(spark, base, "ratings"))
     save_model(tm, f"{root}/explicit")
