@@ -111,7 +111,7 @@ class LanguageFilter:
         best = share.argmax(axis=1)
         evidence = share.max(axis=1)
         score = evidence / np.maximum(share.sum(axis=1), 1e-12)
-        lettered = [bool(text) and (k > 0 or any(map(str.isalpha, text))) for text, k in zip(texts, total)]
+        lettered = [bool(text) and any(map(str.isalpha, text)) for text in texts]
         names = [self.languages[b] if known else UNDETERMINED for b, known in zip(best, lettered)]
         known = np.array(lettered, bool)
         return names, np.where(known, score, 0.0), np.where(known, np.where(total > 0, evidence, 1.0), 0.0)

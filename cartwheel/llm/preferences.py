@@ -23,7 +23,7 @@ def common_turns(a: Column, b: Column) -> Column:
     """Length of the longest common prefix of two arrays of turns."""
     same = F.zip_with(a, b, lambda x, y: x["role"].eqNullSafe(y["role"]) & x["text"].eqNullSafe(y["text"]))
     apart = F.array_position(F.transform(same, lambda s: F.coalesce(s, F.lit(False))), F.lit(False))
-    return F.when(apart > 0, apart - 1).otherwise(F.size(same)).cast("int")
+    return F.least(F.when(apart > 0, apart - 1).otherwise(F.size(same)), F.size(a), F.size(b)).cast("int")
 
 
 def masked_completion(turns: Column) -> Column:

@@ -199,6 +199,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     profiles = stored(profile(texts), "anchors")
+    if not profiles.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        texts = stored(texts.dropDuplicates(["doc_id"]), "single-texts")
+        profiles = stored(profile(texts), "anchors")
     # equal texts are one text that occurs several times
     kinds = stored(profiles.groupBy("sha256").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "texts")
     firsts = profiles.filter("size(seeds) > 0").join(kinds.select("doc_id"), "doc_id", "left_semi")

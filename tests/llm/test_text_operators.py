@@ -137,7 +137,8 @@ def test_language_of_held_out_documents(spark, data_root, none):
     rest = docs.filter(language.held_out(F.col("doc_id")))
     right = language.identify(rest, model).join(rest, "doc_id").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.97
-    assert model.predict([None, "", "12 !"])[0] == ["und"] * 3
+    letterless = [None, "", "12 !", "——————", "🙂🙂🙂🙂", "“…”", "１２３４５", "！！！"]
+    assert model.predict(letterless)[0] == ["und"] * len(letterless)
     assert language.learn(none).predict(["text"])[0] == ["und"]
 
 
@@ -191,6 +192,19 @@ def test_fingerprints_recover_the_common_share(docs, none, texts):
     assert paragraph_sketch.fingerprint_edits(none).count() == 0
 
 
+def test_rows_of_one_id_give_one_row(spark):
+    rnd = random.Random(9)
+    long = [" ".join(words(rnd, 200)) for _ in range(3)]
+    rows = [(1, long[0]), (1, long[1] + long[0]), (2, long[2]), (2, long[2]), (3, long[0] + long[2])]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 3] and all(r.n_removed for r in found)
+
+
+def test_line_stage_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo", 5, 6), (2, "one\nthree", 7, 8), (3, "two", 9, 9)], "doc_id long, text string, lines_removed int, lines_before int")
+    assert sorted(map(tuple, fuzzy_lines.line_stage(spark, docs, "").collect())) == [(1, "one\ntwo", 5, 6), (2, "three", 7, 8)]
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark, none):
     line = " ".join(words(random.Random(8), 60))
     near = line.replace(line.split()[7], "other", 1)
@@ -246,7 +260,8 @@ def test_mix_meets_its_targets(docs, none):
 def test_preferences_share_their_prompt_once(spark):
     turns = "array<struct<role: string, text: string>>"
     # made-up chat turns
-    pairs = spark.createDataFrame([(1, [("user", "hi"), ("assistant", "yes")], [("user", "hi"), ("assistant", "no")]), (2, None, [("user", "x")]), (3, [("user", None)], [("user", None)])],
+    pairs = spark.createDataFrame([(1, [("user", "hi"), ("assistant", "yes")], [("user", "hi"), ("assistant", "no")]), (2, None, [("user", "x")]), (3, [("user", None)], [("user", None)]),
+                                   (4, [("user", "hi")], [("user", "hi"), (None, None)])],
                                   f"pair_id long, chosen {turns}, rejected {turns}")
     rows = {r.pair_id: r for r in preferences.format_preferences(pairs).collect()}
     assert rows[1].prompt == "<|user|>\nhi\n" and rows[1].chosen.text == "<|assistant|>\nyes\n"
@@ -254,3 +269,4 @@ def test_preferences_share_their_prompt_once(spark):
     assert rows[1].chosen.text[start:end] == "yes\n"
     assert rows[2].prompt == "" and rows[2].chosen.text == "" and rows[2].rejected.learn == []
     assert rows[3].n_prompt_turns == 1 and rows[3].chosen.text == ""
+    assert rows[4].n_prompt_turns == 1 and rows[4].rejected.text == "<||>\n\n"
