@@ -24,6 +24,8 @@ TABLES = 3
 # Cells per table for a paragraph that may differ, at the first attempt and then larger.
 ROOM = (0.6, 1.2, 3.0)
 ROUNDS = 5
+# Comparisons per document: 0 with its edited text, 1 with the next document.
+PAIRS = 2
 # Cells per table of the fingerprint that is returned.
 PRINT_CELLS = 4
 # Neighbouring ids whose texts are paired in one task.
@@ -45,47 +47,63 @@ def slot(digest: Column, table: int, cells: Column) -> Column:
 
 
 def placed(digest: Column, sign: Column, cells: Column) -> list[Column]:
-    """The cell entries that add (or, with the opposite sign, take away) a digest."""
-    return [F.struct(F.lit(t).alias("table"), slot(digest, t, cells).alias("slot"), sign.alias("n"),
-                     digest.alias("key"), check(digest).alias("check")) for t in range(TABLES)]
+    """The cell entries that add (or, with the opposite sign, take away) a digest.
+
+    A cell's number holds its place and, in the last two bits, its table.
+    """
+    return [F.struct((slot(digest, t, cells) * 4 + t).alias("cell"), sign.alias("n"), digest.alias("key"), check(digest).alias("check"))
+            for t in range(TABLES)]
 
 
 def summed(entries: DataFrame, keys: list[str]) -> DataFrame:
     """Add entries up by cell and leave out cells that cancel."""
-    cells = entries.groupBy(*keys, "table", "slot").agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
+    cells = entries.groupBy(*keys, "cell").agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
     return cells.filter("n != 0 or key != 0 or check != 0")
 
 
+# Recovered digests stay as rows of their own; none has a cell number of table 3 otherwise.
+RECOVERED = 3
+
+
+def in_table(table: int) -> Column:
+    return F.col("cell").bitwiseAND(3) == table
+
+
 def peel(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Recover digests from subtracted cells.
+    """Recover digests from subtracted cells. The last of ``keys`` holds the size of the tables.
 
     One step looks at one table only, where a digest has a single cell, so that
-    none is taken out twice. Recovered digests stay as rows of table -1.
+    none is taken out twice.
     """
     def step(cells: DataFrame, table: int) -> DataFrame:
-        alone = (F.col("table") == table) & F.col("n").isin(1, -1) & (F.col("check") == check(F.col("key")))
-        own = F.struct(*[F.col(c) for c in ("table", "slot", "n", "key", "check")])
-        found = F.struct(F.lit(-1).alias("table"), F.col("key").alias("slot"), F.col("n"), F.col("key"), F.col("check"))
-        rows = F.when(alone, F.array(own, found, *placed(F.col("key"), -F.col("n"), F.col("cells")))).otherwise(F.array(own))
+        alone = in_table(table) & F.col("n").isin(1, -1) & (F.col("check") == check(F.col("key")))
+        own = F.struct(*[F.col(c) for c in ("cell", "n", "key", "check")])
+        found = F.struct(F.col("key").bitwiseOR(RECOVERED).alias("cell"), F.col("n"), F.col("key"), F.col("check"))
+        rows = F.when(alone, F.array(own, found, *placed(F.col("key"), -F.col("n"), table_size(F.col(keys[-1]))))).otherwise(F.array(own))
         return summed(cells.select(*keys, F.explode(rows).alias("e")).select(*keys, "e.*"), keys)
 
     return reduce(step, [t for _ in range(ROUNDS) for t in range(TABLES)], cells)
 
 
+def table_size(sketch: Column) -> Column:
+    return F.floor(sketch / PAIRS)
+
+
 def compare(pairs: DataFrame, id_col: str) -> DataFrame:
     """Number of paragraphs that only one side of each pair has: id, pair, differing.
 
-    ``pairs`` holds id, pair, a and b (digest arrays), and is read once for each table size.
+    ``pairs`` holds id, pair (a number below PAIRS), a and b (digest arrays), and
+    is read once for each table size. A sketch's number holds its size and pair.
     """
-    keys, done, left = [id_col, "pair", "cells"], [], pairs
+    keys, done, left = [id_col, "sketch"], [], pairs
     for attempt, room in enumerate(ROOM):
         cells = F.ceil((F.size("a") + F.size("b")) * room).cast("long") + 4 * (attempt + 1)
         sides = F.concat(F.transform("a", lambda d: F.struct(d.alias("d"), F.lit(1).cast("long").alias("n"))),
                          F.transform("b", lambda d: F.struct(d.alias("d"), F.lit(-1).cast("long").alias("n"))))
-        digests = left.select(id_col, "pair", cells.alias("cells"), F.explode(sides).alias("s"))
-        entries = digests.select(*keys, F.explode(F.array(*placed(F.col("s.d"), F.col("s.n"), F.col("cells")))).alias("e")).select(*keys, "e.*")
-        result = peel(summed(entries, keys), keys).groupBy(id_col, "pair").agg(
-            F.count(F.when(F.col("table") == -1, 1)).alias("differing"), F.max((F.col("table") >= 0).cast("int")).alias("mixed"))
+        digests = left.select(id_col, (cells * PAIRS + F.col("pair")).alias("sketch"), F.explode(sides).alias("s"))
+        entries = digests.select(*keys, F.explode(F.array(*placed(F.col("s.d"), F.col("s.n"), table_size(F.col("sketch"))))).alias("e")).select(*keys, "e.*")
+        result = peel(summed(entries, keys), keys).groupBy(id_col, (F.col("sketch") % PAIRS).cast("int").alias("pair")).agg(
+            F.count(F.when(in_table(RECOVERED), 1)).alias("differing"), F.max((~in_table(RECOVERED)).cast("int")).alias("mixed"))
         result = stored(result, "sketch-differences")
         done.append(result.filter("mixed = 0" if room != ROOM[-1] else "true").select(id_col, "pair", "differing"))
         if room != ROOM[-1]:
@@ -116,8 +134,10 @@ def with_next(docs: DataFrame) -> DataFrame:
     last = F.max("bucket").over(Window.partitionBy())
     heads = heads.select("doc_id", F.coalesce(before, last).alias("into"))
     guests = docs.join(heads, "doc_id").select("doc_id", "text", F.col("into").alias("bucket"), F.lit(1).alias("guest"))
-    order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"))
+    order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"), "text")
     both = docs.select("doc_id", "text", "bucket", F.lit(0).alias("guest")).unionByName(guests)
+    both = both.withColumn("again", F.lag("doc_id").over(order).eqNullSafe(F.col("doc_id")) & (F.lag("guest").over(order) == F.col("guest")))
+    both = both.filter(~F.coalesce("again", F.lit(False))).drop("again")   # of rows that repeat an id one stays
     return both.withColumn("next_text", F.lead("text").over(order)).filter("guest = 0").select("doc_id", "text", "next_text")
 
 
@@ -142,10 +162,10 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         paragraph_digests(F.col("next_text")).alias("next")), "paragraphs")
     # dealt by document once; every later sum is within a document and moves no rows
     pairs = prints.repartition("doc_id").select("doc_id", F.explode(F.array(
-        F.struct(F.lit("edited").alias("pair"), F.col("own").alias("a"), F.col("changed").alias("b")),
-        F.struct(F.lit("next").alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")))).alias("p")).select("doc_id", "p.*")
+        F.struct(F.lit(0).alias("pair"), F.col("own").alias("a"), F.col("changed").alias("b")),
+        F.struct(F.lit(1).alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")))).alias("p")).select("doc_id", "p.*")
     differing = compare(pairs, "doc_id").groupBy("doc_id").agg(
-        *[F.sum(F.when(F.col("pair") == p, F.col("differing"))).alias(f"d_{p}") for p in ("edited", "next")])
+        *[F.sum(F.when(F.col("pair") == i, F.col("differing"))).alias(f"d_{pair}") for i, pair in enumerate(("edited", "next"))])
 
     def likeness(other: str, pair: str) -> Column:
         both, apart = F.size("own") + F.size(other), F.coalesce(F.col(f"d_{pair}"), F.lit(0))

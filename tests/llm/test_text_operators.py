@@ -190,6 +190,8 @@ def test_fingerprints_recover_the_common_share(docs, none, texts):
         assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert row.near_edited == pytest.approx(alike(text, edited)) and row.near_next == pytest.approx(alike(text, other))
     assert paragraph_sketch.fingerprint_edits(none).count() == 0
+    twice = paragraph_sketch.fingerprint_edits(docs.unionByName(docs.filter("doc_id % 3 = 0"))).collect()
+    assert len(twice) == len(texts) and all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in twice)
 
 
 def test_rows_of_one_id_give_one_row(spark):
