@@ -20,14 +20,6 @@ def load_with_schema(spark: SparkSession, path: str, schema, fmt: str = "parquet
     return spark.read.format(fmt).schema(schema).load(path)
 
 
-def read_landing_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A folder of JSON-lines landing files; the schema is inferred (one extra pass) only when not given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
                    min_partitions: int | None = None) -> DataFrame:
     """A Kafka topic as a stream with the order-message columns (needs the Kafka connector on the classpath).
