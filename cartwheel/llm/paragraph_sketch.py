@@ -89,14 +89,20 @@ def table_size(sketch: Column) -> Column:
     return F.floor(sketch / PAIRS)
 
 
-def compare(pairs: DataFrame, id_col: str) -> DataFrame:
+def compare(prints: DataFrame, id_col: str, pairs: list[tuple[str, str]]) -> DataFrame:
     """Number of paragraphs that only one side of each pair has: id, pair, differing.
 
-    ``pairs`` holds id, pair (a number below PAIRS), a and b (digest arrays), and
-    is read once for each table size. A sketch's number holds its size and pair.
+    ``prints`` holds id and digest arrays, ``pairs`` names the arrays to compare,
+    PAIRS of them. Rows are dealt by id once for each table size, and only those
+    that the smaller tables left open; every sum is within an id and moves no rows.
+    A sketch's number holds its size and pair.
     """
-    keys, done, left = [id_col, "sketch"], [], pairs
+    keys, done, mixed = [id_col, "sketch"], [], None
     for attempt, room in enumerate(ROOM):
+        rows = prints if mixed is None else prints.join(mixed.select(id_col).distinct(), id_col, "left_semi")
+        sides = [F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for i, (a, b) in enumerate(pairs)]
+        left = rows.repartition(id_col).select(id_col, F.explode(F.array(*sides)).alias("p")).select(id_col, "p.*")
+        left = left if mixed is None else left.join(mixed, [id_col, "pair"], "left_semi")
         cells = F.ceil((F.size("a") + F.size("b")) * room).cast("long") + 4 * (attempt + 1)
         sides = F.concat(F.transform("a", lambda d: F.struct(d.alias("d"), F.lit(1).cast("long").alias("n"))),
                          F.transform("b", lambda d: F.struct(d.alias("d"), F.lit(-1).cast("long").alias("n"))))
@@ -106,8 +112,7 @@ def compare(pairs: DataFrame, id_col: str) -> DataFrame:
             F.count(F.when(in_table(RECOVERED), 1)).alias("differing"), F.max((~in_table(RECOVERED)).cast("int")).alias("mixed"))
         result = stored(result, "sketch-differences")
         done.append(result.filter("mixed = 0" if room != ROOM[-1] else "true").select(id_col, "pair", "differing"))
-        if room != ROOM[-1]:
-            left = left.join(result.filter("mixed = 1").select(id_col, "pair"), [id_col, "pair"], "left_semi")
+        mixed = stored(result.filter("mixed = 1").select(id_col, "pair"), "sketch-mixed")
     return reduce(DataFrame.unionByName, done)
 
 
@@ -160,11 +165,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed"),
         paragraph_digests(F.col("next_text")).alias("next")), "paragraphs")
-    # dealt by document once; every later sum is within a document and moves no rows
-    pairs = prints.repartition("doc_id").select("doc_id", F.explode(F.array(
-        F.struct(F.lit(0).alias("pair"), F.col("own").alias("a"), F.col("changed").alias("b")),
-        F.struct(F.lit(1).alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")))).alias("p")).select("doc_id", "p.*")
-    differing = compare(pairs, "doc_id").groupBy("doc_id").agg(
+    digests = prints.select("doc_id", "own", "changed", "next")
+    differing = compare(digests, "doc_id", [("own", "changed"), ("own", "next")]).groupBy("doc_id").agg(
         *[F.sum(F.when(F.col("pair") == i, F.col("differing"))).alias(f"d_{pair}") for i, pair in enumerate(("edited", "next"))])
 
     def likeness(other: str, pair: str) -> Column:
