@@ -2,11 +2,14 @@
 
 import os
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.operators.merge import MergeConflict
 from cartwheel.sources import loads
+from cartwheel.streaming.runner import final_watermark
 
 SCHEMA = "id string, value int"
 
@@ -63,3 +66,16 @@ def test_two_rows_of_one_key_change_nothing(spark, tmp_dir):
     with pytest.raises(MergeConflict):
         loads.upsert(table(spark, ("a", 2), ("a", 3)), f"{tmp_dir}/t", ["id"])
     assert contents(loads.current(spark, f"{tmp_dir}/t", table(spark).schema, ["id"])) == [("a", 1), (None, 1), (None, 1)]
+
+
+def test_watermark_is_the_same_in_any_time_zone(spark, monkeypatch):
+    """Around the change of clocks in March."""
+    newest = spark.createDataFrame([(1_743_300_000_000,)], "ms long").select(F.timestamp_millis("ms").alias("t")).checkpoint()
+    found = set()
+    for zone in ("UTC", "Europe/Berlin", "America/New_York"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        found.add(newest.select(F.unix_millis(final_watermark(newest, "t", 86_400))).first()[0])
+    monkeypatch.undo()
+    time.tzset()
+    assert found == {1_743_300_000_000 - 86_400_000}
