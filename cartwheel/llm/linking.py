@@ -46,7 +46,17 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], marks: DataFrame,
+def marked_ends(members: DataFrame, close: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs (a, b) of each id with its buckets' smallest and largest one, if their marks are close."""
+    bucket, row = Window.partitionBy("bucket"), F.struct("id", "mark")
+    ends = members.select(row.alias("own"), F.min(row).over(bucket).alias("low"), F.max(row).over(bucket).alias("high"))
+    pairs = ends.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("own").alias("b")),
+                                          F.struct(F.col("own").alias("a"), F.col("high").alias("b")))).alias("pair")).select("pair.*")
+    near = pairs.filter((F.col("a.id") < F.col("b.id")) & close(F.col("a.mark"), F.col("b.mark")))
+    return near.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], marks: DataFrame | None,
                   close: Callable[[Column, Column], Column], spare: DataFrame | None = None) -> DataFrame:
     """Groups of ids linked by verified pairs that share a bucket: id, component.
 
@@ -57,21 +67,28 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     would join two groups is missed.
 
     ``marks`` (id, mark) and ``close`` rule out most false pairs while they are
-    formed: ``close`` must hold for the marks of every true link.
+    formed: ``close`` must hold for the marks of every true link. Without
+    ``marks``, the members have them in a column ``mark``, and the first pairs
+    are chosen by them too.
 
     ``spare`` (id, spare) says how many buckets an id shares with every similar
     id beyond the one it needs. That many of its fullest buckets need not be
     searched from its side, which leaves out what is common to many ids.
     """
-    ends = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    star = members.join(ends, "bucket").select(F.explode(F.array(
-        F.struct(F.col("low").alias("a"), F.col("id").alias("b")), F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("pair"))
-    star = stored(star.select("pair.*").filter("a < b").distinct(), "candidates")
+    if marks is None:
+        star = marked_ends(members, close)
+    else:
+        ends = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+        star = members.join(ends, "bucket").select(F.explode(F.array(
+            F.struct(F.col("low").alias("a"), F.col("id").alias("b")), F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("pair"))
+        star = star.select("pair.*").filter("a < b").distinct()
+    star = stored(star, "candidates")
     links = stored(verify(star), "links")
     groups = components(links)
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
-    open_members = stored(placed.join(mixed, "bucket").join(marks, "id"), "open")
+    open_members = placed.join(mixed, "bucket")
+    open_members = stored(open_members if marks is None else open_members.join(marks, "id"), "open")
     searching = open_members if spare is None else open_members.join(without_fullest(members, spare), ["bucket", "id"], "left_semi")
     other = open_members.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"), F.col("mark").alias("other_mark"))
     searching = searching.withColumnRenamed("id", "a").withColumnRenamed("bucket", "own")
