@@ -272,3 +272,18 @@ def test_preferences_share_their_prompt_once(spark):
     assert rows[2].prompt == "" and rows[2].chosen.text == "" and rows[2].rejected.learn == []
     assert rows[3].n_prompt_turns == 1 and rows[3].chosen.text == ""
     assert rows[4].n_prompt_turns == 1 and rows[4].rejected.text == "<||>\n\n"
+
+
+def test_edit_limit_equals_the_table_of_distances():
+    rng = random.Random(5)
+    for _ in range(400):
+        a = "".join(rng.choices("abc\u00e9", k=rng.randrange(0, 90)))
+        b = "".join(c if rng.random() > 0.2 else rng.choice(["", "a", c + "b"]) for c in a)
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        assert not fuzzy_lines.within_edits(a, b, row[-1] - 1) and fuzzy_lines.within_edits(a, b, row[-1])
+        parts = fuzzy_lines.differing_parts(a, b)
+        assert (parts is not None and fuzzy_lines.within_edits(*parts)) == (row[-1] <= max(len(a), len(b)) // 5)
