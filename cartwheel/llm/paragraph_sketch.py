@@ -21,15 +21,17 @@ from cartwheel.llm.common import documents, stored
 # Line feeds end a paragraph; so do sentence ends, which cut long running text.
 PARAGRAPH_END = r"(?<=[.!?])\s+|\n+"
 TABLES = 3
-# Cells per table for a paragraph that may differ, at the first attempt and then larger.
-ROOM = (0.6, 1.2, 3.0)
-ROUNDS = 5
+# Attempts at a comparison: cells per table for a paragraph that may differ, and rounds of recovery. Empty cells are not
+# stored, so large tables cost little, and most digests are alone in one of their cells from the start.
+ATTEMPTS = ((12.0, 1), (1.2, 5), (3.0, 5))
 # Comparisons per document: 0 with its edited text, 1 with the next document.
 PAIRS = 2
 # Cells per table of the fingerprint that is returned.
 PRINT_CELLS = 4
 # Neighbouring ids whose texts are paired in one task.
 IDS_PER_BUCKET = 1024
+# Documents whose cells are added up in one task, so that they fit its memory.
+COMPARED_PER_TASK = 2048
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -69,7 +71,7 @@ def in_table(table: int) -> Column:
     return F.col("cell").bitwiseAND(3) == table
 
 
-def peel(cells: DataFrame, keys: list[str]) -> DataFrame:
+def peel(cells: DataFrame, keys: list[str], rounds: int) -> DataFrame:
     """Recover digests from subtracted cells. The last of ``keys`` holds the size of the tables.
 
     One step looks at one table only, where a digest has a single cell, so that
@@ -79,10 +81,12 @@ def peel(cells: DataFrame, keys: list[str]) -> DataFrame:
         alone = in_table(table) & F.col("n").isin(1, -1) & (F.col("check") == check(F.col("key")))
         own = F.struct(*[F.col(c) for c in ("cell", "n", "key", "check")])
         found = F.struct(F.col("key").bitwiseOR(RECOVERED).alias("cell"), F.col("n"), F.col("key"), F.col("check"))
-        rows = F.when(alone, F.array(own, found, *placed(F.col("key"), -F.col("n"), table_size(F.col(keys[-1]))))).otherwise(F.array(own))
+        taken = placed(F.col("key"), -F.col("n"), table_size(F.col(keys[-1])))
+        del taken[table]   # its own cell is empty without it
+        rows = F.when(alone, F.array(found, *taken)).otherwise(F.array(own))
         return summed(cells.select(*keys, F.explode(rows).alias("e")).select(*keys, "e.*"), keys)
 
-    return reduce(step, [t for _ in range(ROUNDS) for t in range(TABLES)], cells)
+    return reduce(step, [t for _ in range(rounds) for t in range(TABLES)], cells)
 
 
 def table_size(sketch: Column) -> Column:
@@ -98,20 +102,22 @@ def compare(prints: DataFrame, id_col: str, pairs: list[tuple[str, str]]) -> Dat
     A sketch's number holds its size and pair.
     """
     keys, done, mixed = [id_col, "sketch"], [], None
-    for attempt, room in enumerate(ROOM):
+    tasks = prints.count() // COMPARED_PER_TASK + 1
+    for attempt, (room, rounds) in enumerate(ATTEMPTS):
         rows = prints if mixed is None else prints.join(mixed.select(id_col).distinct(), id_col, "left_semi")
         sides = [F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for i, (a, b) in enumerate(pairs)]
-        left = rows.repartition(id_col).select(id_col, F.explode(F.array(*sides)).alias("p")).select(id_col, "p.*")
+        rows = rows.repartition(tasks, id_col) if mixed is None else rows.repartition(id_col)
+        left = rows.select(id_col, F.explode(F.array(*sides)).alias("p")).select(id_col, "p.*")
         left = left if mixed is None else left.join(mixed, [id_col, "pair"], "left_semi")
         cells = F.ceil((F.size("a") + F.size("b")) * room).cast("long") + 4 * (attempt + 1)
         sides = F.concat(F.transform("a", lambda d: F.struct(d.alias("d"), F.lit(1).cast("long").alias("n"))),
                          F.transform("b", lambda d: F.struct(d.alias("d"), F.lit(-1).cast("long").alias("n"))))
         digests = left.select(id_col, (cells * PAIRS + F.col("pair")).alias("sketch"), F.explode(sides).alias("s"))
         entries = digests.select(*keys, F.explode(F.array(*placed(F.col("s.d"), F.col("s.n"), table_size(F.col("sketch"))))).alias("e")).select(*keys, "e.*")
-        result = peel(summed(entries, keys), keys).groupBy(id_col, (F.col("sketch") % PAIRS).cast("int").alias("pair")).agg(
+        result = peel(summed(entries, keys), keys, rounds).groupBy(id_col, (F.col("sketch") % PAIRS).cast("int").alias("pair")).agg(
             F.count(F.when(in_table(RECOVERED), 1)).alias("differing"), F.max((~in_table(RECOVERED)).cast("int")).alias("mixed"))
         result = stored(result, "sketch-differences")
-        done.append(result.filter("mixed = 0" if room != ROOM[-1] else "true").select(id_col, "pair", "differing"))
+        done.append(result.filter("mixed = 0" if attempt + 1 < len(ATTEMPTS) else "true").select(id_col, "pair", "differing"))
         mixed = stored(result.filter("mixed = 1").select(id_col, "pair"), "sketch-mixed")
     return reduce(DataFrame.unionByName, done)
 

@@ -194,6 +194,21 @@ def test_fingerprints_recover_the_common_share(docs, none, texts):
     assert len(twice) == len(texts) and all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in twice)
 
 
+def test_sketches_of_unlike_texts_are_compared_once(spark, monkeypatch):
+    """Made-up texts of many sentences; larger tables for a second comparison are hardly ever needed."""
+    rnd, again = random.Random(4), []
+    rows = [(i, ". ".join(" ".join(words(rnd, 6)) for _ in range(8))) for i in range(600)]
+    store = paragraph_sketch.stored
+
+    def counted(df, name):
+        out = store(df, name)
+        again.extend([out.count()] if name == "sketch-mixed" else [])
+        return out
+    monkeypatch.setattr(paragraph_sketch, "stored", counted)
+    assert paragraph_sketch.fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).count() == 600
+    assert again[0] <= 2
+
+
 def test_rows_of_one_id_give_one_row(spark):
     rnd = random.Random(9)
     long = [" ".join(words(rnd, 200)) for _ in range(3)]
