@@ -209,6 +209,24 @@ def test_sketches_of_unlike_texts_are_compared_once(spark, monkeypatch):
     assert again[0] <= 2
 
 
+def test_language_of_many_texts_takes_little_memory():
+    """Made-up texts of 8 MB in one Arrow batch."""
+    import tracemalloc
+
+    import pandas as pd
+    import pyarrow as pa
+
+    from cartwheel.llm.common import text_slices
+    model = language.LanguageFilter.build(pd.DataFrame({"lang": ["en"], "gram": [1]}), ["en"])
+    batch = pa.RecordBatch.from_pydict({"text": ["some words of a text " * 100] * 4000})
+    tracemalloc.start()
+    for part in text_slices(iter([batch]), "text"):
+        model.predict(part.column("text").to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_rows_of_one_id_give_one_row(spark):
     rnd = random.Random(9)
     long = [" ".join(words(rnd, 200)) for _ in range(3)]
