@@ -21,16 +21,22 @@ from cartwheel.streaming.runner import run_available_batches
 
 # How far apart copies of one row may arrive.
 COPY_SPAN = "1 day"
+# Rows of a micro-batch that one task compares, however large the micro-batch is.
+ROWS_PER_TASK = 250_000
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], arrival: str, span: str = COPY_SPAN) -> DataFrame:
-    """One row per key of ``batch`` that is not among ``stored`` (the key and arrival columns)."""
-    first, last = batch.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    """One row per key of ``batch`` that is not among ``stored`` (the key and arrival columns).
+
+    The rows are dealt out by key before they are sorted, to more tasks if there are more rows.
+    """
+    first, last, rows = batch.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival)), F.count(F.lit(1))).first()
     margin = F.expr(f"INTERVAL {span}")
     near = F.col(arrival).isNull()
     if first is not None:
         near = near | F.col(arrival).between(F.timestamp_micros(F.lit(first)) - margin, F.timestamp_micros(F.lit(last)) + margin)
-    return batch.dropDuplicates(list(key)).join(stored.filter(near).select(*key), list(key), "left_anti")
+    tasks = max(batch.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return batch.repartition(tasks, *key).dropDuplicates(list(key)).join(stored.filter(near).select(*key), list(key), "left_anti")
 
 
 def take_in(stream: DataFrame, root: str, key: Sequence[str], arrival: str, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
+from cartwheel.streaming import intake
 from cartwheel.streaming import orders as so
 from cartwheel.streaming import web as sw
 from cartwheel.streaming.runner import read_sink, run_available
@@ -313,3 +314,12 @@ def test_a_copy_weeks_later_alerts_once_and_an_old_message_still_alerts(spark, t
     stream = spark.readStream.schema(schemas.ORDER_MESSAGE).option("maxFilesPerTrigger", "1").parquet(f"{tmp_dir}/landing")
     run_available(so.fraud_alerts(stream), f"{tmp_dir}/alerts", f"{tmp_dir}/ck")
     assert sorted(r.msg_offset for r in read_sink(spark, f"{tmp_dir}/alerts").collect()) == [1, 2, 3]
+
+
+def test_rows_of_a_large_micro_batch_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(intake, "ROWS_PER_TASK", 100)
+    batch = spark.range(1000).selectExpr("id", "timestamp_millis(id) AS at")
+    stored = batch.filter("id < 10")
+    new = intake.new_rows(batch.unionByName(batch), stored, ["id"], "at")
+    sizes = [row["count"] for row in new.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 990 and max(sizes) <= 100
