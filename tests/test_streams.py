@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import math
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -323,3 +324,22 @@ def test_rows_of_a_large_micro_batch_are_dealt_to_more_tasks(spark, monkeypatch)
     new = intake.new_rows(batch.unionByName(batch), stored, ["id"], "at")
     sizes = [row["count"] for row in new.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 990 and max(sizes) <= 100
+
+
+def test_one_call_of_the_state_function_scores_several_users(spark):
+    class State:
+        exists, get, kept = False, None, None
+
+        def getCurrentWatermarkMs(self):
+            return 100
+
+        def update(self, value):
+            self.kept = value
+
+    amounts = [10.0] * 15 + [500.0]
+    orders = pd.DataFrame([(i, f"{user}-{i}", user, amount * scale) for user, scale in (("U1", 1), ("U2", 100))
+                           for i, amount in enumerate(amounts)], columns=["created_at_ms", "order_id", "user_id", "total_amount"])
+    state = State()
+    alerts = pd.concat(so.zscore_state_fn()((0,), [orders], state))
+    assert alerts[["order_id", "user_id", "total_amount"]].values.tolist() == [["U1-15", "U1", 500.0], ["U2-15", "U2", 50000.0]]
+    assert json.loads(state.kept[0]) == {"U1": amounts, "U2": [100 * a for a in amounts]}
