@@ -134,7 +134,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     """Add each document's successor in descending id order; the first follows the last.
 
     Ids are cut into ranges; every range also gets a copy of the first document
-    of the range after it, so that each pairs its own documents.
+    of the range after it, so that each pairs its own documents. Texts are dealt
+    out once, by range; the first ids of the ranges go to them.
     """
     ids = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
     low, high, total = ids["low"] or 0, ids["high"] or 0, ids["n"]
@@ -144,7 +145,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     before = F.lag("bucket").over(Window.orderBy("bucket"))  # one small row per range
     last = F.max("bucket").over(Window.partitionBy())
     heads = heads.select("doc_id", F.coalesce(before, last).alias("into"))
-    guests = docs.join(heads, "doc_id").select("doc_id", "text", F.col("into").alias("bucket"), F.lit(1).alias("guest"))
+    guests = docs.join(F.broadcast(heads), "doc_id").select("doc_id", "text", F.col("into").alias("bucket"), F.lit(1).alias("guest"))
     order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"), "text")
     both = docs.select("doc_id", "text", "bucket", F.lit(0).alias("guest")).unionByName(guests)
     both = both.withColumn("again", F.lag("doc_id").over(order).eqNullSafe(F.col("doc_id")) & (F.lag("guest").over(order) == F.col("guest")))

@@ -320,3 +320,15 @@ def test_edit_limit_equals_the_table_of_distances():
         assert not fuzzy_lines.within_edits(a, b, row[-1] - 1) and fuzzy_lines.within_edits(a, b, row[-1])
         parts = fuzzy_lines.differing_parts(a, b)
         assert (parts is not None and fuzzy_lines.within_edits(*parts)) == (row[-1] <= max(len(a), len(b)) // 5)
+
+
+def test_texts_are_paired_without_dealing_them_out_by_id(spark):
+    """Each further shuffle of the texts takes as much disk as the texts themselves."""
+    docs = spark.createDataFrame([(i, f"Text {i}.") for i in range(9)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)   # as for tables of unknown size
+    try:
+        plan = paragraph_sketch.with_next(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
