@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartwheel.llm import (bpe, fuzzy_lines, language, mixing, neighbors, paragraph_sketch, personal_data, preferences, repeats,
+from cartwheel.llm import (bpe, fuzzy_lines, language, linking, mixing, neighbors, paragraph_sketch, personal_data, preferences, repeats,
                            set_join)
 
 SCHEMA = "doc_id long, text string, lang string, source string, bucket int, id string"
@@ -332,3 +332,10 @@ def test_texts_are_paired_without_dealing_them_out_by_id(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_buckets_with_the_same_ids_are_searched_once(spark):
+    """Ids 1 and 2 share a hundred buckets, 2 and 3 one; id 4 has the group of 3 and shares a bucket with it alone."""
+    rows = [(b, i, i, True) for b in range(100) for i in (1, 2)] + [(100, i, i, True) for i in (2, 3)] + [(101, i, 3, True) for i in (3, 4)]
+    placed = spark.createDataFrame(rows, "bucket long, id long, component long, searches boolean")
+    assert sorted(r.bucket for r in linking.unlike_buckets(placed).collect()) == [0, 100]
