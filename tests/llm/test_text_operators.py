@@ -339,3 +339,19 @@ def test_buckets_with_the_same_ids_are_searched_once(spark):
     rows = [(b, i, i, True) for b in range(100) for i in (1, 2)] + [(100, i, i, True) for i in (2, 3)] + [(101, i, 3, True) for i in (3, 4)]
     placed = spark.createDataFrame(rows, "bucket long, id long, component long, searches boolean")
     assert sorted(r.bucket for r in linking.unlike_buckets(placed).collect()) == [0, 100]
+
+
+def test_python_workers_get_texts_in_small_batches(spark):
+    """Texts of 12 MB in one partition."""
+    import pyarrow as pa
+
+    from cartwheel.llm.common import BATCH_BYTES_SETTING, stored
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+    before = spark.conf.get(BATCH_BYTES_SETTING, None)
+    texts = spark.range(0, 6000, 1, 1).select(F.repeat(F.lit("x"), 2000).alias("text"))
+    found = [r.n for r in stored(texts.mapInArrow(sizes, "n long"), "sizes").collect()]
+    assert sum(found) == 6000 and max(found) < 2500
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) == before
