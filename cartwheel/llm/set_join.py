@@ -33,6 +33,8 @@ NAME_BITS = 44
 SPARE_SHARE = 25
 # Words of 64 parity bits that sum up a set while pairs are formed.
 PARITY_WORDS = 8
+# The larger two unlike sets are, the fewer such pairs those bits rule out; sets from this size on have more bits besides.
+LARGE_SET, LARGE_PARITY_WORDS = 512, 64
 # Documents compared with one copy of the document that they share a bucket with.
 PAIRS_PER_COPY = 256
 
@@ -85,22 +87,31 @@ def histogram(elements: np.ndarray) -> bytes:
     return np.minimum(np.bincount((elements >> U64(40)).astype(np.int64) & (parts - 1), minlength=parts), 255).astype(np.uint8).tobytes()
 
 
-def parities(elements: np.ndarray) -> np.ndarray:
+def parities(elements: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
     """Whether each part of the hash space holds an odd number of elements, as 64-bit words.
 
     Every element that only one of two sets holds turns one bit, so the bits in
     which two sets differ never outnumber the elements in which they do.
     """
-    parts = 64 * PARITY_WORDS
+    parts = 64 * words
     odd = np.bincount((elements >> U64(8)).astype(np.int64) % parts, minlength=parts) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def large_parities(elements: np.ndarray) -> np.ndarray:
+    """More parities of a large set; none of a small one."""
+    return parities(elements, LARGE_PARITY_WORDS) if len(elements) >= LARGE_SET else np.zeros(0, np.int64)
+
+
 def close_marks(a: Column, b: Column) -> Column:
     """Holds for the sizes and parities of any two similar sets."""
     apart = sum(F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_WORDS))
+    # beside a small set, the words of a large one meet nulls, which count as equal
+    turned = F.zip_with(a["large_parity"], b["large_parity"], lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0)))
+    far_apart = F.aggregate(turned, F.lit(0), lambda total, bits: total + bits)
+    most = (100 - SIMILARITY) * (a["size"] + b["size"])
     return ((100 * F.least(a["size"], b["size"]) >= SIMILARITY * F.greatest(a["size"], b["size"]))
-            & ((100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (a["size"] + b["size"])))
+            & ((100 + SIMILARITY) * apart <= most) & ((100 + SIMILARITY) * far_apart <= most))
 
 
 def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
@@ -126,10 +137,11 @@ def profile(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([a + b for a, b in digests], pa.binary()),
                 pa.array(map(histogram, sets), pa.binary()), pa.array([n for n, _ in indexed], pa.list_(pa.int64())), pa.array([k for _, k in indexed], pa.int32()),
-                pa.array(map(parities, sets), pa.list_(pa.int64()))],
-                ["doc_id", "size", "digest", "parts", "names", "spare", "parity"])
+                pa.array(map(parities, sets), pa.list_(pa.int64())), pa.array(map(large_parities, sets), pa.list_(pa.int64()))],
+                ["doc_id", "size", "digest", "parts", "names", "spare", "parity", "large_parity"])
 
-    return map_arrow(docs, run, "doc_id long, size long, digest binary, parts binary, names array<long>, spare int, parity array<long>")
+    return map_arrow(docs, run, "doc_id long, size long, digest binary, parts binary, names array<long>, spare int, parity array<long>, "
+                     "large_parity array<long>")
 
 
 def plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -193,9 +205,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = stored(shared(names), "members")
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     needed = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    light = stored(profiles.select("doc_id", "size", "parts", "spare", "parity").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "parts")
+    light = stored(profiles.select("doc_id", "size", "parts", "spare", "parity", "large_parity").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "parts")
     groups = linked_groups(members, lambda pairs: similar(stored(plausible(pairs, light), "plausible"), needed),
-                           light.select(F.col("doc_id").alias("id"), F.struct("size", "parity").alias("mark")), close_marks,
+                           light.select(F.col("doc_id").alias("id"), F.struct("size", "parity", "large_parity").alias("mark")), close_marks,
                            light.select(F.col("doc_id").alias("id"), "spare"))
     kinds = kinds.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component_id"))

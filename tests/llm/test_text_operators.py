@@ -103,6 +103,20 @@ def test_large_group_of_copies_edited_to_different_degrees(spark):
     assert {r.doc_id: r.component_id for r in set_join.similar_groups(rows).collect()} == dict(enumerate(group))
 
 
+@pytest.mark.parametrize("size", [400, 540, 1500, 6000])
+def test_marks_rule_out_long_texts_that_share_half(spark, size):
+    """A long text beside one with the same half, and beside one with few changed words."""
+    rnd = random.Random(size)
+    base = [f"w{rnd.random()}" for _ in range(size)]
+    half = base[:size // 2] + [f"w{rnd.random()}" for _ in range(size // 2)]
+    near = [f"edit{i}" if i % 50 == 0 else word for i, word in enumerate(base)] + [f"end{i}" for i in range(size // 100)]
+    rows = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate((base, half, near))], "doc_id long, text string")
+    marks = set_join.profile(rows).select("doc_id", F.struct("size", "parity", "large_parity").alias("mark"))
+    other = marks.select(F.col("doc_id").alias("other"), F.col("mark").alias("other_mark"))
+    close = marks.filter("doc_id = 0").crossJoin(other).filter(set_join.close_marks(F.col("mark"), F.col("other_mark")))
+    assert {r.other for r in close.collect()} == {0, 2}
+
+
 @pytest.mark.parametrize("size", [4, 5, 7, 9, 12, 16, 20, 31, 40, 65, 130])
 def test_similar_sets_share_a_subset(size):
     """Every pair at the very limit of similarity meets in an indexed subset."""
